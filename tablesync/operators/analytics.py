@@ -158,21 +158,28 @@ def time_slices(
     while length > min_ms:
         length = length - max(min_ms, length // 2)
         depth += 1
-    m = F.timestamp_diff("MILLISECOND", ntz_literal(lower), F.col("modified_at"))
-    k = F.floor(m / top_ms)
-    a = k * top_ms
-    b = F.least(a + top_ms, F.lit(span))
-    nodes = [F.struct(a.alias("a"), b.alias("b"))]
-    for _ in range(depth):
+    with_m = records.select(F.timestamp_diff("MILLISECOND", ntz_literal(lower), F.col("modified_at")).alias("m"))
+    m = F.col("m")
+    a0 = F.floor(m / top_ms) * top_ms
+    b0 = F.least(a0 + top_ms, F.lit(span))
+
+    def node(a: Column, b: Column) -> Column:
+        return F.struct(a.cast("bigint").alias("a"), b.cast("bigint").alias("b"))
+
+    def descend(acc: Column, _level: Column) -> Column:
+        a, b = acc["a"], acc["b"]
         split = a + F.greatest(F.lit(min_ms), F.floor((b - a) / 2))
         can = (b - a) > min_ms
-        a, b = (
-            F.when(can & (m >= split), split).otherwise(a),
-            F.when(can & (m < split), split).otherwise(b),
+        na = F.when(can & (m >= split), split).otherwise(a)
+        nb = F.when(can & (m < split), split).otherwise(b)
+        return F.struct(
+            na.cast("bigint").alias("a"), nb.cast("bigint").alias("b"), F.array_append(acc["path"], node(na, nb)).alias("path")
         )
-        nodes.append(F.struct(a.alias("a"), b.alias("b")))
+
+    start = F.struct(a0.cast("bigint").alias("a"), b0.cast("bigint").alias("b"), F.array(node(a0, b0)).alias("path"))
+    path = F.aggregate(F.sequence(F.lit(1), F.lit(max(depth, 1))), start, descend)["path"]
     counted = (
-        records.select(F.explode(F.array_distinct(F.array(*nodes))).alias("n"))
+        with_m.select(F.explode(F.array_distinct(path)).alias("n"))
         .groupBy(F.col("n.a").alias("a"), F.col("n.b").alias("b"))
         .agg(F.count(F.lit(1)).alias("rows"))
     )

@@ -9,7 +9,8 @@ whole, so readers see the old or the new contents, never a mix, and a rerun is s
 
 Layout under ``root``::
 
-    _versions/            append-only log: one Parquet file per committed version
+    _versions/entry=<id>/ append-only log: one directory per committed version, so
+                          concurrent commits to different tables never share files
     <table>/v000001-<id>/ contents of one version
     <archive>/batch=<k>/  append-only tables: one idempotent directory per batch
 
@@ -83,7 +84,7 @@ class Warehouse:
     def _versions(self) -> list[Version]:
         if self._log is None:
             try:
-                rows = self.spark.read.schema(LOG_SCHEMA).parquet(self.log_path).collect()
+                rows = self.spark.read.schema(LOG_SCHEMA).parquet(self.log_path).select(*LOG_SCHEMA.fieldNames()).collect()
             except AnalysisException:
                 rows = []
             self._log = sorted((_row_to_version(r) for r in rows), key=lambda v: (v.table_name, v.version))
@@ -102,7 +103,8 @@ class Warehouse:
             note,
             dt.datetime.now(dt.timezone.utc).isoformat(),
         )
-        self.spark.createDataFrame([record], LOG_SCHEMA).coalesce(1).write.mode("append").parquet(self.log_path)
+        entry = f"{self.log_path}/entry={name}-{version.version:06d}-{uuid.uuid4().hex[:8]}"
+        self.spark.createDataFrame([record], LOG_SCHEMA).coalesce(1).write.parquet(entry)
         self._versions().append(version)
         return version
 

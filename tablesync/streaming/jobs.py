@@ -1,4 +1,9 @@
-"""Streaming jobs over a folder of landed tables, run until everything landed is consumed."""
+"""Streaming jobs over a folder of landed tables, run until everything landed is consumed.
+
+A file stream source needs a directory or a glob pattern, so the landed tables are
+given as ``<folder>/<name>*.parquet``; a production landing area would use a pattern
+such as ``<landing>/contact_feed/*.parquet``.
+"""
 
 from __future__ import annotations
 
@@ -9,7 +14,11 @@ from pyspark.sql import DataFrame, SparkSession
 from tablesync.plans import context
 from tablesync.session import new_work_folder
 from tablesync.streaming.contacts_stream import start_contacts_stream
-from tablesync.streaming.landing_monitor import RECORDS_TABLE, batch_metrics, start_landing_monitor
+from tablesync.streaming.landing_monitor import batch_metrics, landed_facts, start_landing_monitor
+
+
+def landing_pattern(folder: str, name: str) -> str:
+    return f"{folder.rstrip('/')}/{name}*.parquet"
 
 
 def contacts_stream_sync(spark: SparkSession, folder: str, run_ts: dt.datetime | None = None) -> DataFrame:
@@ -17,7 +26,7 @@ def contacts_stream_sync(spark: SparkSession, folder: str, run_ts: dt.datetime |
     wh = context.warehouse(spark, folder, ("contacts",))
     checkpoint = new_work_folder(spark, "contacts-stream-checkpoint")
     query = start_contacts_stream(
-        spark, context.source(spark, folder).path("contact_feed"), wh, checkpoint, run_ts=context.run_time(spark, run_ts)
+        spark, landing_pattern(folder, "contact_feed"), wh, checkpoint, run_ts=context.run_time(spark, run_ts)
     )
     query.awaitTermination()
     return wh.read("contacts")
@@ -25,9 +34,9 @@ def contacts_stream_sync(spark: SparkSession, folder: str, run_ts: dt.datetime |
 
 def stream_batch_metrics(spark: SparkSession, folder: str) -> DataFrame:
     """Per object and landing batch: records, ids, late and unparsable records."""
-    src = context.source(spark, folder)
     wh = context.warehouse(spark, folder, ())
     checkpoint = new_work_folder(spark, "landing-monitor-checkpoint")
-    for q in start_landing_monitor(spark, src.path("contact_feed"), src.path("company_pages"), wh, checkpoint):
+    feed, pages = landing_pattern(folder, "contact_feed"), landing_pattern(folder, "company_pages")
+    for q in start_landing_monitor(spark, feed, pages, wh, checkpoint):
         q.awaitTermination()
-    return batch_metrics(wh.read(RECORDS_TABLE))
+    return batch_metrics(landed_facts(wh))

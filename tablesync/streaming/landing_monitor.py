@@ -23,6 +23,11 @@ RECORDS_TABLE = "landed_records"
 LATE_SECONDS = 3600
 
 
+def records_table(object_type: str) -> str:
+    """Each stream appends to its own table, so the streams never share a writer."""
+    return f"{RECORDS_TABLE}_{object_type}"
+
+
 def _facts(records: DataFrame, object_type: str, record_key) -> DataFrame:
     lag = (F.unix_micros("landed_at") - micros_since_epoch(F.col("modified_at"))) / 1_000_000.0
     return records.select(
@@ -56,7 +61,7 @@ def start_landing_monitor(
         ("companies", PAGES_SCHEMA, pages_landing, page_facts),
     ):
         def apply(batch: DataFrame, batch_id: int, name=name, facts=facts) -> None:
-            wh.append(RECORDS_TABLE, facts(batch), batch_key=f"{name}-{batch_id}")
+            wh.append(records_table(name), facts(batch), batch_key=str(batch_id))
 
         writer = (
             spark.readStream.schema(schema).parquet(path).writeStream.foreachBatch(apply)
@@ -67,6 +72,15 @@ def start_landing_monitor(
     return queries
 
 
+def landed_facts(wh: Warehouse) -> DataFrame:
+    """Facts written so far by both streams."""
+    parts = [wh.read(records_table(o)) for o in ("contacts", "companies") if wh.exists(records_table(o))]
+    out = parts[0]
+    for p in parts[1:]:
+        out = out.unionByName(p)
+    return out
+
+
 def batch_metrics(facts: DataFrame) -> DataFrame:
     """Per object and landing batch, each landed record counted once."""
     once = facts.dropDuplicates(["object_type", "record_key"])
