@@ -1,49 +1,31 @@
 """Deduplication: latest record per key, duplicate audits and duplicate repair.
 
-Keys can be very hot (one source record may hold a large share of all changes), so
-choosing one row per key is written as an aggregate of a struct whose field order is
-the ranking.  Spark combines such an aggregate on the map side before the shuffle,
-so a hot key reaches the final task as one row per input partition, never as a whole
-group.
+Keys can be very hot (one source record may hold a large share of all changes).
+Choosing one row per key is a ``row_number() == 1`` filter, which Spark plans as a
+group limit on both sides of the shuffle, and collapsing duplicates is a per-key
+aggregate with map-side combine; either way a hot key reaches its final task as at
+most one row per input partition.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tablesync.functions.timestamps import micros_since_epoch
 from tablesync.operators.joins import DEFAULT_BROADCAST_ROWS, Measured
 
 
-def _neg(c: Column) -> Column:
-    """Order-reversing transform for an ascending tie-breaker (numbers or instants)."""
-    return -c
+def top_per_key(df: DataFrame, key: str, order: Sequence[Column]) -> DataFrame:
+    """One row per key: the first row in ``order``; all columns returned unchanged.
 
-
-def rank_struct(first: Sequence[Column], rest: Sequence[str]) -> Column:
-    """Struct whose maximum is the winning row: ranking fields, then every column."""
-    fields = [c.alias(f"_r{i}") for i, c in enumerate(first)]
-    fields += [F.col(c) for c in rest]
-    return F.struct(*fields)
-
-
-def top_per_key(df: DataFrame, key: str, ranking: Sequence[Column], count_as: str | None = None) -> DataFrame:
-    """One row per key: the row with the greatest ``ranking`` (nulls lowest).
-
-    All of ``df``'s columns are returned unchanged, in their order; with ``count_as``
-    a last column holds the number of input rows of the key.
+    ``row_number() == 1`` over a key window plans as a group limit applied before
+    the shuffle as well as after it, so every map task sends at most one row per
+    key: a hot key never arrives at one task as a whole group.
     """
-    cols = [c for c in df.columns if c != key]
-    aggs = [F.max(rank_struct(ranking, cols)).alias("_best")]
-    extra = []
-    if count_as:
-        aggs.append(F.count(F.lit(1)).alias(count_as))
-        extra = [count_as]
-    best = df.groupBy(key).agg(*aggs)
-    return best.select(key, *[F.col(f"_best.{c}").alias(c) for c in cols], *extra).select(*df.columns, *extra)
+    w = Window.partitionBy(key).orderBy(*order)
+    return df.withColumn("_rank", F.row_number().over(w)).where(F.col("_rank") == 1).drop("_rank")
 
 
 def latest_per_key(
@@ -51,30 +33,22 @@ def latest_per_key(
     key: str = "id",
     time_col: str = "modified_at",
     arrival: Sequence[str] = ("ingest_seq",),
-    count_as: str | None = None,
 ) -> DataFrame:
     """Most recently modified record per key; ties go to the earliest arrival.
 
     A record without a time ranks below any record with one.  ``arrival`` lists
-    columns (numbers or instants) where a smaller value arrived earlier.
+    columns where a smaller value arrived earlier.  Rows equal in all of these are
+    copies of one landed record, so any of them may be kept.
     """
-    types = dict(df.dtypes)
-    ranking = [F.col(time_col)]
-    for a in arrival:
-        col = F.col(a)
-        if types[a] == "timestamp":
-            col = F.unix_micros(col)
-        elif types[a] == "timestamp_ntz":
-            col = micros_since_epoch(col)
-        ranking.append(_neg(col))
-    return top_per_key(df, key, ranking, count_as)
+    order = [F.col(time_col).desc_nulls_last()] + [F.col(a).asc_nulls_last() for a in arrival]
+    return top_per_key(df, key, order)
 
 
 def keep_latest_synced(df: DataFrame, key: str = "id") -> DataFrame:
     """One whole stored row per key: greatest ``synced_at``, then the other columns in
     table order, each greatest first with nulls lowest."""
     order = ["synced_at"] + [c for c in df.columns if c not in (key, "synced_at")]
-    return top_per_key(df, key, [F.col(c) for c in order])
+    return top_per_key(df, key, [F.col(c).desc_nulls_last() for c in order])
 
 
 def duplicate_counts(df: DataFrame, key: str = "id") -> DataFrame:

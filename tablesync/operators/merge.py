@@ -86,6 +86,8 @@ def upsert(
     only_if_newer: bool = False,
     measured_batch: Measured | None = None,
     max_broadcast_rows: int = DEFAULT_BROADCAST_ROWS,
+    present: Measured | None = None,
+    mark_inserted: bool = False,
 ) -> DataFrame:
     """Merge a batch with one row per key into the table.
 
@@ -97,6 +99,10 @@ def upsert(
     With ``only_if_newer`` a key's rows are overwritten only when the batch time is
     non-null and later than the greatest stored ``modified_at`` of that key (or that
     is null); new keys are inserted either way.
+
+    ``present`` may give the batch keys that already have a row, when the caller
+    has measured them.  With ``mark_inserted`` a last column ``_inserted`` is true on
+    the rows of new keys, so callers can count inserts in an aggregate they run anyway.
     """
     target = target.select(*spec.columns)
     rows = measured_batch.rows if measured_batch is not None else Measured(batch).rows
@@ -107,15 +113,21 @@ def upsert(
             b = b.join(_newest_stored(target, spec, F.broadcast(keys)), spec.key, "left")
         joined = target.join(F.broadcast(b), spec.key, "left")
         updated = joined.select(*_merged_row(spec, run_ts, _apply_flag(only_if_newer), F.lit(False)))
-        present = target.select(spec.key).join(F.broadcast(keys), spec.key, "left_semi").distinct()
+        if present is None:
+            present = Measured(target.select(spec.key).join(F.broadcast(keys), spec.key, "left_semi").distinct(), rows)
         # ``present`` is a subset of the measured batch keys, so its size is bounded.
-        new = b.join(F.broadcast(present), spec.key, "left_anti")
-        return updated.unionByName(_inserted_row(new, spec, run_ts))
+        new = b.join(F.broadcast(present.df), spec.key, "left_anti")
+        inserted = _inserted_row(new, spec, run_ts)
+        if mark_inserted:
+            updated = updated.withColumn("_inserted", F.lit(False))
+            inserted = inserted.withColumn("_inserted", F.lit(True))
+        return updated.unionByName(inserted)
     if only_if_newer:
         b = b.join(_newest_stored(target, spec, None), spec.key, "left")
     joined = target.withColumn("_t_in", F.lit(True)).join(b, spec.key, "full_outer")
     is_new = F.col("_t_in").isNull()
-    return joined.select(*_merged_row(spec, run_ts, _apply_flag(only_if_newer), is_new))
+    extra = [is_new.alias("_inserted")] if mark_inserted else []
+    return joined.select(*_merged_row(spec, run_ts, _apply_flag(only_if_newer), is_new), *extra)
 
 
 def insert_missing(

@@ -48,15 +48,20 @@ def latest_listing(snapshot_records: DataFrame, key: str = "id") -> DataFrame:
 def key_flags(table: DataFrame, snapshot_records: DataFrame, key: str = "id") -> DataFrame:
     """Per key, from both sides, shuffling key-sized columns only.
 
-    Columns: key, ``rows`` (table rows, null when absent), ``has_active``, ``listed``.
+    Columns: key, ``rows`` (table rows, null when absent), ``has_active``, ``listed``,
+    and ``inserted`` when the table marks freshly inserted rows in ``_inserted``.
     """
-    t = table.groupBy(key).agg(
-        F.count(F.lit(1)).alias("rows"), F.max(is_active()).alias("has_active")
-    )
+    aggs = [F.count(F.lit(1)).alias("rows"), F.max(is_active()).alias("has_active")]
+    extra = []
+    if "_inserted" in table.columns:
+        aggs.append(F.max("_inserted").alias("inserted"))
+        extra = [F.coalesce("inserted", F.lit(False)).alias("inserted")]
+    t = table.groupBy(key).agg(*aggs)
     s = source_keys(snapshot_records, key).withColumn("listed", F.lit(True))
     return t.join(s, key, "full_outer").select(
         key,
         "rows",
+        *extra,
         F.coalesce("has_active", F.lit(False)).alias("has_active"),
         F.coalesce("listed", F.lit(False)).alias("listed"),
     )

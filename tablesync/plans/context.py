@@ -60,5 +60,5 @@ def warehouse(spark: SparkSession, folder: str, tables: tuple[str, ...] = ("cont
     base = folder.rstrip("/")
     for name in tables:
         schema = STATE_SCHEMA if name == STATE_TABLE else SPECS[name].entity_schema
-        wh.register(name, f"{base}/{name}.parquet", schema)
+        wh.adopt(name, f"{base}/{name}.parquet", schema)
     return wh

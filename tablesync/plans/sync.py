@@ -29,7 +29,8 @@ from __future__ import annotations
 import datetime as dt
 from dataclasses import dataclass, field, replace
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark import StorageLevel
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from tablesync.functions.timestamps import ntz_literal
@@ -100,21 +101,42 @@ def decide_run_kind(wh: Warehouse, spec: ObjectSpec, options: SyncOptions) -> st
     return "reconcile" if d["run"] else "incremental"
 
 
-def change_batch(changes: DataFrame, spec: ObjectSpec, watermark, options: SyncOptions) -> DataFrame:
-    """Changes with ``watermark <= modified < run + 1 ms``, latest per key, with ``_versions``
-    holding how many fetched rows each key had."""
+def change_scan(changes: DataFrame, watermark, options: SyncOptions) -> DataFrame:
+    """Changes with ``watermark <= modified < run + 1 ms`` (no lower bound without one)."""
     upper = F.timestamp_add("MILLISECOND", F.lit(1), ntz_literal(options.run_ts))
     scan = changes.where(F.col("modified_at") < upper)
     if watermark is not None:
         scan = scan.where(F.col("modified_at") >= ntz_literal(watermark))
+    return scan
+
+
+def change_batch(scan: DataFrame, spec: ObjectSpec) -> DataFrame:
+    """The scan deduplicated: latest record per key, earliest arrival on ties."""
     arrival = arrival_columns(spec)
     cols = [spec.key, *spec.value_columns, *arrival]
-    return latest_per_key(scan.select(*cols), spec.key, "modified_at", arrival, count_as="_versions").drop(*arrival)
+    return latest_per_key(scan.select(*cols), spec.key, "modified_at", arrival).drop(*arrival)
 
 
-def _present_keys(target: DataFrame, keys: Measured, spec: ObjectSpec, options: SyncOptions) -> Measured:
-    """Batch keys that already have a row (bounded by the batch)."""
-    return Measured(target.select(spec.key).join(keys.side(options.max_broadcast_rows), spec.key, "left_semi").distinct())
+def _measure_batch(batch: DataFrame) -> tuple[Measured, object]:
+    """Persist a batch; one job gives its row count and newest time."""
+    batch = batch.persist(StorageLevel.MEMORY_AND_DISK)
+    row = batch.agg(F.count(F.lit(1)).alias("rows"), F.max("modified_at").alias("newest")).collect()[0]
+    return Measured(batch, row["rows"]), row["newest"]
+
+
+def _measure_duplicates(table: DataFrame, key: str) -> tuple[Measured, int, int]:
+    """Keys with several rows (a shuffle of key-sized columns only), the surplus rows,
+    and the number of keys the upsert inserted."""
+    per_key = table.groupBy(key).agg(
+        F.count(F.lit(1)).alias("row_count"), F.max("_inserted").alias("inserted")
+    )
+    dups = per_key.where(F.col("row_count") > 1).select(key).persist(StorageLevel.MEMORY_AND_DISK)
+    row = per_key.agg(
+        F.count_if(F.col("row_count") > 1).alias("keys"),
+        F.sum(F.when(F.col("row_count") > 1, F.col("row_count") - 1)).alias("surplus"),
+        F.count_if("inserted").alias("inserted"),
+    ).collect()[0]
+    return Measured(dups, row["keys"]), int(row["surplus"] or 0), int(row["inserted"])
 
 
 def _save_state(wh: Warehouse, outcome: dict, spec: ObjectSpec, options: SyncOptions, decision: bool | None) -> DataFrame:
@@ -134,11 +156,14 @@ def _finish(result: SyncResult, options: SyncOptions) -> SyncResult:
     return result
 
 
-def _table_counts(table: DataFrame) -> dict:
-    row = table.agg(
-        F.count(F.lit(1)).alias("total_rows"), F.count_if(is_active()).alias("target_count")
-    ).collect()[0]
-    return row.asDict()
+def _write_counted(wh: Warehouse, spec: ObjectSpec, table: DataFrame, note: str) -> tuple[DataFrame, dict]:
+    """Write the table; total and active rows are observed during the write itself."""
+    obs = Observation()
+    observed = table.select(*spec.columns).observe(
+        obs, F.count(F.lit(1)).alias("total_rows"), F.count_if(is_active()).alias("target_count")
+    )
+    written = wh.write(spec.object_type, observed, note=note)
+    return written, dict(obs.get)
 
 
 def sync_object(
@@ -159,33 +184,41 @@ def sync_object(
     return _changes_run(wh, source, spec, options, reconcile=(kind == "reconcile"))
 
 
-def _target(wh: Warehouse, spec: ObjectSpec) -> DataFrame:
+def _target(wh: Warehouse, spec: ObjectSpec) -> DataFrame | None:
     if wh.exists(spec.object_type):
         return wh.read(spec.object_type).select(*spec.columns)
-    return wh.spark.createDataFrame([], spec.entity_schema)
+    return None
 
 
-def _initial(wh: Warehouse, source: LandedSource, spec: ObjectSpec, options: SyncOptions) -> SyncResult:
-    snap = source.snapshot_records(spec)
-    listing = Measured(latest_per_key(snap, spec.key, "modified_at", ("listed_at",), count_as="_versions").drop("listed_at"))
-    fetched = listing.df.agg(F.sum("_versions")).collect()[0][0] or 0
+def _merge_batch(wh: Warehouse, spec: ObjectSpec, batch: Measured, options: SyncOptions) -> DataFrame:
+    """Upsert the batch into the current table; rows of new keys carry ``_inserted``."""
     target = _target(wh, spec)
-    present = _present_keys(target, Measured(listing.df.select(spec.key), listing.rows), spec, options)
-    merged = upsert(target, listing.df, spec, options.run_ts, options.only_if_newer, listing, options.max_broadcast_rows)
-    dups = Measured(merged.groupBy(spec.key).count().where("count > 1"))
-    surplus = dups.df.agg(F.sum(F.col("count") - 1)).collect()[0][0] or 0
-    collapsed = collapse_duplicates(merged, spec.key, Measured(dups.df.select(spec.key), dups.rows), options.max_broadcast_rows)
-    table = wh.write(spec.object_type, collapsed.select(*spec.columns), note="initial sync")
-    counts = _table_counts(table)
-    watermark = listing.df.agg(F.max("modified_at")).collect()[0][0]
-    match = listing.rows == counts["target_count"]
+    if target is None:
+        return stamp_audit_columns(batch.df, spec, options.run_ts).withColumn("_inserted", F.lit(True))
+    return upsert(
+        target, batch.df, spec, options.run_ts, options.only_if_newer, batch, options.max_broadcast_rows,
+        mark_inserted=True,
+    )
+
+
+def _initial(wh: Warehouse, source: LandedSource, spec: ObjectSpec, options: SyncOptions) -> SyncResult:
+    fetched_obs = Observation()
+    snap = source.snapshot_records(spec).observe(fetched_obs, F.count(F.lit(1)).alias("rows"))
+    batch, watermark = _measure_batch(latest_per_key(snap, spec.key, "modified_at", ("listed_at",)).drop("listed_at"))
+    fetched = fetched_obs.get["rows"]
+    merged = _merge_batch(wh, spec, batch, options)
+    dups, surplus, inserted = _measure_duplicates(merged, spec.key)
+    updated = batch.rows - inserted
+    merged = collapse_duplicates(merged, spec.key, dups, options.max_broadcast_rows)
+    table, counts = _write_counted(wh, spec, merged, "initial sync")
+    match = batch.rows == counts["target_count"]
     state = _save_state(
         wh,
         {
             "object_type": spec.object_type,
             "new_watermark": watermark,
-            "records_synced": listing.rows,
-            "source_count": listing.rows,
+            "records_synced": batch.rows,
+            "source_count": batch.rows,
             "target_count": counts["target_count"],
             "counts_match": match,
             "validated": True,
@@ -198,22 +231,21 @@ def _initial(wh: Warehouse, source: LandedSource, spec: ObjectSpec, options: Syn
         "object_type": spec.object_type,
         "run_kind": "initial",
         "fetched": int(fetched),
-        "batch_keys": listing.rows,
-        "duplicates_dropped": int(fetched) - listing.rows,
-        "inserted": listing.rows - present.rows,
-        "updated": present.rows,
+        "batch_keys": batch.rows,
+        "duplicates_dropped": int(fetched) - batch.rows,
+        "inserted": batch.rows - updated,
+        "updated": updated,
         "recovered": 0,
-        "records_synced": listing.rows,
+        "records_synced": batch.rows,
         "soft_deleted": 0,
-        "duplicate_rows_removed": int(surplus),
+        "duplicate_rows_removed": surplus,
         "total_rows": counts["total_rows"],
-        "source_count": listing.rows,
+        "source_count": batch.rows,
         "target_count": counts["target_count"],
         "counts_match": match,
         "watermark": watermark,
     }
-    for m in (listing, present, dups):
-        m.release()
+    batch.release()
     return _finish(SyncResult(spec.object_type, "initial", table, state, report), options)
 
 
@@ -222,13 +254,13 @@ def _changes_run(
 ) -> SyncResult:
     row = stored_state(wh, spec.object_type)
     stored_wm = row["watermark"] if row else None
-    batch = Measured(change_batch(source.change_records(spec), spec, stored_wm, options))
-    fetched = batch.df.agg(F.sum("_versions"), F.max("modified_at")).collect()[0]
-    n_fetched, batch_wm = int(fetched[0] or 0), fetched[1]
-    values = batch.df.drop("_versions")
-    target = _target(wh, spec)
-    present = _present_keys(target, Measured(values.select(spec.key), batch.rows), spec, options)
-    table = upsert(target, values, spec, options.run_ts, options.only_if_newer, batch, options.max_broadcast_rows)
+    fetched_obs = Observation()
+    scan = change_scan(source.change_records(spec), stored_wm, options).observe(
+        fetched_obs, F.count(F.lit(1)).alias("rows")
+    )
+    batch, batch_wm = _measure_batch(change_batch(scan, spec))
+    n_fetched = int(fetched_obs.get["rows"])
+    table = _merge_batch(wh, spec, batch, options)
 
     report = {
         "object_type": spec.object_type,
@@ -236,18 +268,17 @@ def _changes_run(
         "fetched": n_fetched,
         "batch_keys": batch.rows,
         "duplicates_dropped": n_fetched - batch.rows,
-        "inserted": batch.rows - present.rows,
-        "updated": present.rows,
         "recovered": 0,
         "soft_deleted": 0,
     }
-    held = [batch, present]
+    held = [batch]
     new_wm = batch_wm
+    flags = None
     if reconcile:
         snap = source.snapshot_records(spec)
         if options.restore:
             table = restore_deleted(table, snap.select(spec.key))
-        flags = key_flags(table, snap, spec.key).persist()
+        flags = key_flags(table, snap, spec.key).persist(StorageLevel.MEMORY_AND_DISK)
         f = flags.agg(
             F.count_if("listed").alias("source_count"),
             F.count_if(F.col("listed") & ~F.col("has_active")).alias("missing"),
@@ -255,23 +286,21 @@ def _changes_run(
             F.count_if(F.col("has_active") & ~F.col("listed")).alias("vanished"),
             F.count_if(F.col("rows") > 1).alias("dups"),
             F.sum(F.when(F.col("rows") > 1, F.col("rows") - 1)).alias("surplus"),
+            F.count_if("inserted").alias("inserted"),
         ).collect()[0]
+        inserted_keys = f["inserted"]
         missing = Measured(flags.where(F.col("listed") & ~F.col("has_active")).select(spec.key), f["missing"])
         absent = Measured(flags.where(F.col("listed") & F.col("rows").isNull()).select(spec.key), f["absent"])
         vanished = Measured(flags.where(F.col("has_active") & ~F.col("listed")).select(spec.key), f["vanished"])
         dups = Measured(flags.where(F.col("rows") > 1).select(spec.key), f["dups"])
-        recovered = Measured(
-            latest_listing(snap.join(missing.side(options.max_broadcast_rows), spec.key, "left_semi"), spec.key).drop(
-                "listed_at"
-            )
-        )
+        looked_up = snap.join(missing.side(options.max_broadcast_rows), spec.key, "left_semi")
+        recovered, rec_wm = _measure_batch(latest_listing(looked_up, spec.key).drop("listed_at"))
         inserted = stamp_audit_columns(
             recovered.df.join(absent.side(options.max_broadcast_rows), spec.key, "left_semi"), spec, options.run_ts
-        )
+        ).withColumn("_inserted", F.lit(False))
         table = table.unionByName(inserted)
         table = soft_delete(table, vanished, options.run_ts, spec.key, options.max_broadcast_rows)
         table = collapse_duplicates(table, spec.key, dups, options.max_broadcast_rows)
-        rec_wm = recovered.df.agg(F.max("modified_at")).collect()[0][0]
         new_wm = max([w for w in (batch_wm, rec_wm) if w is not None], default=None)
         report.update(
             recovered=missing.rows,
@@ -279,17 +308,14 @@ def _changes_run(
             duplicate_rows_removed=int(f["surplus"] or 0),
             source_count=f["source_count"],
         )
-        held += [recovered]
+        held.append(recovered)
     else:
-        dup_counts = Measured(table.groupBy(spec.key).count().where("count > 1"))
-        surplus = dup_counts.df.agg(F.sum(F.col("count") - 1)).collect()[0][0] or 0
-        dups = Measured(dup_counts.df.select(spec.key), dup_counts.rows)
+        dups, surplus, inserted_keys = _measure_duplicates(table, spec.key)
         table = collapse_duplicates(table, spec.key, dups, options.max_broadcast_rows)
-        report.update(duplicate_rows_removed=int(surplus))
-        held += [dup_counts]
+        report.update(duplicate_rows_removed=surplus)
+    report.update(inserted=inserted_keys, updated=batch.rows - inserted_keys)
 
-    written = wh.write(spec.object_type, table.select(*spec.columns), note=report["run_kind"] + " sync")
-    counts = _table_counts(written)
+    written, counts = _write_counted(wh, spec, table, report["run_kind"] + " sync")
     if options.monotonic and stored_wm is not None and new_wm is not None:
         new_wm = max(new_wm, stored_wm)
     report["records_synced"] = batch.rows + report["recovered"]
@@ -298,30 +324,21 @@ def _changes_run(
     if reconcile:
         report["target_count"] = counts["target_count"]
         report["counts_match"] = report["source_count"] == counts["target_count"]
-        outcome = {
-            "object_type": spec.object_type,
-            "new_watermark": new_wm,
-            "records_synced": report["records_synced"],
-            "source_count": report["source_count"],
-            "target_count": counts["target_count"],
-            "counts_match": report["counts_match"],
-            "validated": True,
-        }
     else:
         report.update(source_count=None, target_count=None, counts_match=None)
-        outcome = {
-            "object_type": spec.object_type,
-            "new_watermark": new_wm,
-            "records_synced": report["records_synced"],
-            "source_count": None,
-            "target_count": None,
-            "counts_match": None,
-            "validated": False,
-        }
+    outcome = {
+        "object_type": spec.object_type,
+        "new_watermark": new_wm,
+        "records_synced": report["records_synced"],
+        "source_count": report["source_count"],
+        "target_count": report["target_count"],
+        "counts_match": report["counts_match"],
+        "validated": reconcile,
+    }
     state = _save_state(wh, outcome, spec, options, reconcile)
     for m in held:
         m.release()
-    if reconcile:
+    if flags is not None:
         flags.unpersist()
     return _finish(SyncResult(spec.object_type, report["run_kind"], written, state, report), options)
 

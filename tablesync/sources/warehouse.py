@@ -148,6 +148,17 @@ class Warehouse:
         return v.schema
 
     # -- writing -----------------------------------------------------------------
+    def adopt(self, name: str, path: str, schema: T.StructType) -> Version:
+        """Use existing Parquet data at ``path`` as version 0 of ``name`` for this
+        warehouse object only: nothing is written, and the next write becomes version 1.
+
+        For jobs whose inputs are given paths: the inputs stay untouched and a rerun
+        adopts them again.
+        """
+        v = Version(name, 0, path, schema, {}, "table", "adopted")
+        self._versions().append(v)
+        return v
+
     def register(self, name: str, path: str, schema: T.StructType, note: str | None = "registered") -> Version:
         """Adopt existing Parquet data at ``path`` as the current version, without copying."""
         return self._commit(name, path, schema, {}, "table", note)

@@ -16,7 +16,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -46,10 +46,12 @@ def apply_micro_batch(
     if batch_id <= last_applied(wh, stream):
         return False
     flat = flatten_feed(batch, spec).select(spec.key, *spec.value_columns, "ingest_seq")
-    changes = Measured(latest_per_key(flat, spec.key, "modified_at", ("ingest_seq",), count_as="_n"))
-    counts = changes.df.agg(F.coalesce(F.sum("_n"), F.lit(0))).collect()[0][0]
+    landed = Observation()
+    latest = latest_per_key(flat.observe(landed, F.count(F.lit(1)).alias("rows")), spec.key, "modified_at", ("ingest_seq",))
+    changes = Measured(latest.drop("ingest_seq"))
+    counts = landed.get["rows"]
     table = wh.read(spec.object_type).select(*spec.columns)
-    merged = upsert(table, changes.df.drop("ingest_seq", "_n"), spec, run_ts, only_if_newer=True, measured_batch=changes)
+    merged = upsert(table, changes.df, spec, run_ts, only_if_newer=True, measured_batch=changes)
     wh.write(spec.object_type, collapse_duplicates(merged, spec.key).select(*spec.columns), note=f"{stream} {batch_id}")
     progress = wh.spark.createDataFrame(
         [(stream, batch_id, int(counts), changes.rows, run_ts)], PROGRESS_SCHEMA
