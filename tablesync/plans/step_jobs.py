@@ -239,20 +239,6 @@ FLATTEN_CONTACTS_SQL = (
     f"properties.company AS company, {_T('properties.createdate')} AS created_at, "
     f"{_T('properties.lastmodifieddate')} AS modified_at FROM contact_feed"
 )
-_FEED_BATCH = (
-    "SELECT ingest_seq, batch_id, contact_id AS id, properties.email AS email, properties.firstname AS firstname, "
-    "properties.lastname AS lastname, properties.phone AS phone, properties.jobtitle AS jobtitle, "
-    f"properties.company AS company, {_T('properties.createdate')} AS created_at, "
-    f"{_T('properties.lastmodifieddate')} AS modified_at FROM contact_feed"
-)
-SCAN_INCREMENTAL_SQL = (
-    f"SELECT f.* FROM ({_FEED_BATCH}) f WHERE f.modified_at < TIMESTAMP '2024-04-01 00:00:00.001' "
-    "AND f.modified_at >= (SELECT watermark FROM sync_metadata WHERE object_type = 'contacts')"
-)
-LATEST_PER_KEY_SQL = (
-    f"SELECT * EXCLUDE (rn) FROM (SELECT *, row_number() OVER (PARTITION BY id ORDER BY modified_at DESC NULLS LAST, "
-    f"ingest_seq) AS rn FROM ({SCAN_INCREMENTAL_SQL})) WHERE rn = 1"
-)
 SCAN_SOURCE_KEYS_SQL = "SELECT DISTINCT contact_id AS id FROM contact_snapshot"
 SCAN_ACTIVE_KEYS_SQL = "SELECT DISTINCT id FROM contacts WHERE is_deleted IS DISTINCT FROM true"
 RESTORE_DELETED_SQL = (

@@ -14,7 +14,6 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tablesync.functions.timestamps import parse_time_duckdb
 from tablesync.operators.state import change_precheck as precheck_row
 from tablesync.operators.state import count_changes as changes_per_object
 from tablesync.plans import context
@@ -131,61 +130,3 @@ def backfill_in_chunks(spark: SparkSession, folder: str, run_ts: dt.datetime | N
     wh = context.warehouse(spark, folder, tables=())
     staging = new_work_folder(spark, "backfill")
     return backfill(wh, context.source(spark, folder), CONTACTS, context.run_time(spark, run_ts), staging)
-
-
-# Independent DuckDB statements of the contacts runs, over the tables as views.
-def _contacts_run_sql(reconcile: bool, restore: bool = False) -> str:
-    t = parse_time_duckdb
-    values = "email, firstname, lastname, phone, jobtitle, company, created_at, modified_at"
-    run = "TIMESTAMP '2024-04-01 00:00:00'"
-    text = ", ".join(f"properties.{c} AS {c}" for c in CONTACTS.text_columns)
-    feed = (
-        f"SELECT ingest_seq, contact_id AS id, {text}, {t('properties.createdate')} AS created_at, "
-        f"{t('properties.lastmodifieddate')} AS modified_at FROM contact_feed"
-    )
-    snap = (
-        f"SELECT listed_at, contact_id AS id, {text}, {t('properties.createdate')} AS created_at, "
-        f"{t('properties.lastmodifieddate')} AS modified_at FROM contact_snapshot"
-    )
-    b_cols = ", ".join(f"CASE WHEN b.id IS NOT NULL THEN b.{c} ELSE c.{c} END AS {c}" for c in values.split(", "))
-    sql = f"""
-WITH feed AS ({feed}),
-scan AS (SELECT * FROM feed WHERE modified_at < TIMESTAMP '2024-04-01 00:00:00.001'
-         AND modified_at >= (SELECT watermark FROM sync_metadata WHERE object_type = 'contacts')),
-b AS (SELECT * EXCLUDE (rn) FROM (SELECT *, row_number() OVER (PARTITION BY id ORDER BY modified_at DESC NULLS LAST,
-      ingest_seq) AS rn FROM scan) WHERE rn = 1),
-up AS (
-  SELECT c.id, {b_cols}, CASE WHEN b.id IS NOT NULL THEN {run} ELSE c.synced_at END AS synced_at,
-         c.is_deleted, c.deleted_at
-  FROM contacts c LEFT JOIN b ON c.id = b.id
-  UNION ALL
-  SELECT id, {values}, {run}, false, NULL FROM b WHERE id NOT IN (SELECT id FROM contacts)
-)"""
-    if not reconcile:
-        final = "up"
-    else:
-        restored = (
-            "SELECT id, " + values + ", synced_at, CASE WHEN is_deleted AND id IN (SELECT id FROM skeys) THEN false "
-            "ELSE is_deleted END AS is_deleted, CASE WHEN is_deleted AND id IN (SELECT id FROM skeys) THEN NULL "
-            "ELSE deleted_at END AS deleted_at FROM up"
-        ) if restore else "SELECT * FROM up"
-        sql += f""",
-skeys AS (SELECT DISTINCT contact_id AS id FROM contact_snapshot),
-t1 AS ({restored}),
-snap AS (SELECT * EXCLUDE (rn) FROM (SELECT *, row_number() OVER (PARTITION BY id ORDER BY modified_at DESC NULLS LAST,
-         listed_at) AS rn FROM ({snap})) WHERE rn = 1),
-ins AS (SELECT id, {values}, {run} AS synced_at, false AS is_deleted, CAST(NULL AS TIMESTAMP) AS deleted_at
-        FROM snap WHERE id NOT IN (SELECT id FROM t1)),
-t2 AS (SELECT * FROM t1 UNION ALL SELECT * FROM ins),
-vanished AS (SELECT DISTINCT id FROM t2 WHERE is_deleted IS DISTINCT FROM true AND id NOT IN (SELECT id FROM skeys)),
-t3 AS (SELECT id, {values}, synced_at,
-       CASE WHEN id IN (SELECT id FROM vanished) THEN true ELSE is_deleted END AS is_deleted,
-       CASE WHEN id IN (SELECT id FROM vanished) THEN {run} ELSE deleted_at END AS deleted_at FROM t2)"""
-        final = "t3"
-    maxes = ", ".join(f"max({c}) AS {c}" for c in values.split(", ") + ["synced_at", "is_deleted", "deleted_at"])
-    return sql + f"\nSELECT id, {maxes} FROM {final} GROUP BY id"
-
-
-CONTACTS_INCREMENTAL_SYNC_SQL = _contacts_run_sql(reconcile=False)
-CONTACTS_RECONCILE_SYNC_SQL = _contacts_run_sql(reconcile=True)
-CONTACTS_RECONCILE_WITH_RESTORE_SQL = _contacts_run_sql(reconcile=True, restore=True)

@@ -6,6 +6,7 @@ import pytest
 
 from conftest import assert_same_rows, duck_rows, spark_rows
 from tablesync.plans import monitoring_jobs as mj
+from tablesync.plans import sql_text as q
 from tablesync.plans import step_jobs as sj
 from tablesync.plans import sync_jobs as yj
 from tablesync.plans import table_jobs as tj
@@ -28,8 +29,21 @@ CASES = [
     (tj.replace_table, tj.REPLACE_TABLE_SQL, False),
     (sj.normalize_timestamps, sj.NORMALIZE_TIMESTAMPS_SQL, False),
     (sj.flatten_contacts, sj.FLATTEN_CONTACTS_SQL, False),
-    (sj.scan_incremental, sj.SCAN_INCREMENTAL_SQL, False),
-    (sj.latest_per_key, sj.LATEST_PER_KEY_SQL, False),
+    (sj.scan_incremental, q.SCAN_INCREMENTAL_SQL, False),
+    (sj.latest_per_key, q.LATEST_PER_KEY_SQL, False),
+    (sj.stamp_audit_columns, q.STAMP_AUDIT_COLUMNS_SQL, False),
+    (sj.stage_batch, q.STAGE_BATCH_SQL, False),
+    (sj.preview_changes, q.PREVIEW_CHANGES_SQL, True),
+    (sj.flatten_companies, q.FLATTEN_COMPANIES_SQL, False),
+    (sj.upsert, q.UPSERT_SQL, False),
+    (sj.upsert_if_newer, q.UPSERT_IF_NEWER_SQL, False),
+    (sj.missing_keys, q.MISSING_KEYS_SQL, False),
+    (sj.vanished_keys, q.VANISHED_KEYS_SQL, False),
+    (sj.lookup_by_keys, q.LOOKUP_BY_KEYS_SQL, False),
+    (sj.insert_missing, q.INSERT_MISSING_SQL, False),
+    (sj.self_heal, q.SELF_HEAL_SQL, False),
+    (sj.soft_delete, q.SOFT_DELETE_SQL, False),
+    (sj.high_watermark, q.HIGH_WATERMARK_SQL, False),
     (sj.scan_source_keys, sj.SCAN_SOURCE_KEYS_SQL, False),
     (sj.scan_active_keys, sj.SCAN_ACTIVE_KEYS_SQL, False),
     (sj.restore_deleted, sj.RESTORE_DELETED_SQL, False),
@@ -40,9 +54,14 @@ CASES = [
     (mj.change_volume_by_day, mj.CHANGE_VOLUME_BY_DAY_SQL, False),
     (mj.most_changed_records, mj.MOST_CHANGED_RECORDS_SQL, False),
     (mj.duplicate_emails, mj.DUPLICATE_EMAILS_SQL, False),
-    (yj.contacts_incremental_sync, yj.CONTACTS_INCREMENTAL_SYNC_SQL, False),
-    (yj.contacts_reconcile_sync, yj.CONTACTS_RECONCILE_SYNC_SQL, False),
-    (yj.contacts_reconcile_with_restore, yj.CONTACTS_RECONCILE_WITH_RESTORE_SQL, False),
+    (yj.contacts_incremental_sync, q.CONTACTS_INCREMENTAL_SYNC_SQL, False),
+    (yj.contacts_reconcile_sync, q.CONTACTS_RECONCILE_SYNC_SQL, False),
+    (yj.contacts_reconcile_with_restore, q.CONTACTS_RECONCILE_WITH_RESTORE_SQL, False),
+    (yj.companies_incremental_sync, q.COMPANIES_INCREMENTAL_SYNC_SQL, False),
+    (yj.companies_reconcile_sync, q.COMPANIES_RECONCILE_SYNC_SQL, False),
+    (yj.sync_report, q.SYNC_REPORT_SQL, False),
+    (yj.contacts_first_load, q.CONTACTS_FIRST_LOAD_SQL, False),
+    (yj.backfill_in_chunks, q.BACKFILL_IN_CHUNKS_SQL, False),
 ]
 
 
