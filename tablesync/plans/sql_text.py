@@ -202,3 +202,137 @@ COMPANIES_RECONCILE_SYNC_SQL = run_sql(COMPANIES, reconcile=True)
 SYNC_REPORT_SQL = report_sql(CONTACTS)
 CONTACTS_FIRST_LOAD_SQL = first_load_sql(CONTACTS)
 BACKFILL_IN_CHUNKS_SQL = CONTACTS_FIRST_LOAD_SQL
+
+_NORM = "NULLIF(lower(regexp_replace({x}, '^[\\s\\p{{Z}}]+|[\\s\\p{{Z}}]+$', '', 'g')), '')"
+
+
+def norm(x: str) -> str:
+    return _NORM.format(x=x)
+
+
+OBJECTS = "(SELECT 'contacts' AS object_type UNION SELECT 'companies' UNION SELECT object_type FROM sync_metadata)"
+DISTINCT_FEED = f"SELECT * FROM ({FEED_RECORDS}) QUALIFY row_number() OVER (PARTITION BY ingest_seq) = 1"
+DISTINCT_PAGE_RECORDS = f"SELECT * FROM ({PAGE_RECORDS}) QUALIFY row_number() OVER (PARTITION BY page_seq, position) = 1"
+CHANGE_KEYS = (
+    f"SELECT 'contacts' AS object_type, id, modified_at FROM ({FEED_RECORDS}) "
+    f"UNION ALL SELECT 'companies', id, modified_at FROM ({PAGE_RECORDS})"
+)
+COUNT_CHANGES_SQL = f"""
+WITH c AS (SELECT r.object_type, count(DISTINCT r.id) AS n FROM ({CHANGE_KEYS}) r
+           JOIN sync_metadata s ON r.object_type = s.object_type WHERE r.modified_at >= s.watermark GROUP BY 1)
+SELECT o.object_type, s.watermark,
+       CAST(CASE WHEN s.watermark IS NULL THEN 1 ELSE coalesce(c.n, 0) END AS BIGINT) AS changed
+FROM {OBJECTS} o LEFT JOIN sync_metadata s USING (object_type) LEFT JOIN c USING (object_type)
+"""
+CHANGE_PRECHECK_SQL = f"""
+WITH n AS ({COUNT_CHANGES_SQL})
+SELECT coalesce((SELECT changed FROM n WHERE object_type = 'contacts'), 1) > 0
+       OR coalesce((SELECT changed FROM n WHERE object_type = 'companies'), 1) > 0 AS has_changes,
+       coalesce((SELECT changed FROM n WHERE object_type = 'contacts'), 1) AS contacts_changed,
+       coalesce((SELECT changed FROM n WHERE object_type = 'companies'), 1) AS companies_changed,
+       {RUN} AS checked_at
+"""
+_LANDED = (
+    f"SELECT 'contacts' AS object_type, batch_id, id, landed_at, modified_at FROM ({DISTINCT_FEED}) "
+    f"UNION ALL SELECT 'companies', batch_id, id, landed_at, modified_at FROM ({DISTINCT_PAGE_RECORDS})"
+)
+_LAG = "(epoch_us(landed_at) - epoch_us(modified_at)) / 1000000.0"
+LANDING_LAG_SQL = f"""
+SELECT object_type, CAST(landed_at AS DATE) AS landing_day, count(*) AS records,
+       count(*) FILTER (WHERE modified_at IS NULL) AS unparsable,
+       count(*) FILTER (WHERE {_LAG} > 3600) AS late_records,
+       avg({_LAG}) AS avg_lag_seconds, max({_LAG}) AS max_lag_seconds
+FROM ({_LANDED}) GROUP BY 1, 2
+"""
+STREAM_BATCH_METRICS_SQL = f"""
+SELECT object_type, batch_id, count(*) AS records, count(DISTINCT id) AS distinct_ids,
+       count(*) FILTER (WHERE modified_at IS NOT NULL AND {_LAG} > 3600) AS late_records,
+       count(*) FILTER (WHERE modified_at IS NULL) AS unparsable, min(landed_at) AS first_landed_at
+FROM ({_LANDED}) GROUP BY 1, 2
+"""
+_REASON = (
+    "CASE WHEN s.object_type IS NULL THEN 'first_sync' "
+    "WHEN s.source_count IS NULL OR s.target_count IS NULL THEN 'unknown_counts' "
+    "WHEN s.source_count <> s.target_count THEN 'count_mismatch' "
+    "WHEN coalesce(s.runs_since_reconcile, 0) >= 10 THEN 'periodic' ELSE 'counts_match' END"
+)
+RECONCILE_DECISION_SQL = (
+    f"SELECT o.object_type, {_REASON} <> 'counts_match' AS run, {_REASON} AS reason "
+    f"FROM {OBJECTS} o LEFT JOIN sync_metadata s USING (object_type)"
+)
+ADVANCE_COUNTER_SQL = f"""
+SELECT s.object_type, s.watermark, s.records_synced, s.source_count, s.target_count, s.counts_match,
+       CAST(CASE WHEN s.watermark IS NULL THEN s.runs_since_reconcile
+                 WHEN {_REASON} <> 'counts_match' THEN 0 ELSE coalesce(s.runs_since_reconcile, 0) + 1 END AS BIGINT)
+         AS runs_since_reconcile,
+       CASE WHEN s.watermark IS NOT NULL AND {_REASON} <> 'counts_match' THEN {RUN} ELSE s.last_reconciled_at END
+         AS last_reconciled_at,
+       s.updated_at
+FROM sync_metadata s
+"""
+_CONTACT_LATEST = latest(listing(CONTACTS), "modified_at DESC NULLS LAST, listed_at")
+REAPPEARED_TOMBSTONES_SQL = f"""
+WITH t AS (SELECT id, max(deleted_at) AS deleted_at FROM contacts GROUP BY id
+           HAVING bool_and(coalesce(is_deleted, false)))
+SELECT t.id, t.deleted_at, s.modified_at AS source_modified_at FROM t JOIN ({_CONTACT_LATEST}) s USING (id)
+"""
+_CURRENT_CONTACTS = f"SELECT * FROM ({collapsed(CONTACTS, 'contacts')}) WHERE is_deleted IS DISTINCT FROM true"
+_CURRENT_COMPANIES = f"SELECT * FROM ({collapsed(COMPANIES, 'companies')}) WHERE is_deleted IS DISTINCT FROM true"
+_DIFF = ", ".join(
+    f"CASE WHEN tg.{c} IS DISTINCT FROM s.{c} THEN '{c}' END" for c in CONTACTS.text_columns + ("modified_at",)
+)
+MISSED_UPDATES_AUDIT_SQL = f"""
+SELECT * FROM (
+  SELECT tg.id, tg.modified_at AS target_modified_at, s.modified_at AS source_modified_at,
+         list_filter([{_DIFF}], lambda x: x IS NOT NULL) AS differing
+  FROM ({_CURRENT_CONTACTS}) tg JOIN ({_CONTACT_LATEST}) s ON tg.id = s.id)
+WHERE len(differing) > 0
+"""
+CONTACT_COMPANY_MATCH_SQL = f"""
+WITH d AS (SELECT {norm('domain')} AS k, min(id) AS cid FROM ({_CURRENT_COMPANIES}) WHERE {norm('domain')} IS NOT NULL GROUP BY 1),
+     n AS (SELECT {norm('name')} AS k, min(id) AS cid FROM ({_CURRENT_COMPANIES}) WHERE {norm('name')} IS NOT NULL GROUP BY 1),
+     x AS (SELECT id, CASE WHEN contains(email, '@') THEN {norm("regexp_extract(email, '@([^@]*)$', 1)")} END AS email_domain,
+                  {norm('company')} AS cn FROM ({_CURRENT_CONTACTS}))
+SELECT x.id, x.email_domain, d.cid AS by_domain, n.cid AS by_name,
+       (d.cid IS NOT NULL OR n.cid IS NOT NULL) AS linked, coalesce(d.cid = n.cid, false) AS agree
+FROM x LEFT JOIN d ON x.email_domain = d.k LEFT JOIN n ON x.cn = n.k
+"""
+_ENTRIES = ", ".join(f"{{'k': '{c}', 'v': {c}}}" for c in CONTACTS.text_columns)
+COMPACT_PROPERTIES_SQL = (
+    f"SELECT id, map_from_entries(list_filter([{_ENTRIES}], lambda e: e.k IN ('email', 'firstname', 'lastname') "
+    "OR (e.v IS NOT NULL AND e.v <> ''))) AS properties FROM contacts"
+)
+_WIDTHS_OK = " AND ".join(
+    [f"coalesce(length({c}), 0) <= {CONTACTS.width(c)}" for c in CONTACTS.text_columns]
+)
+INGEST_CONTACT_FEED_SQL = f"""
+SELECT ingest_seq, id, batch_id, landed_at, email, firstname, lastname, phone, jobtitle, company, created_at, modified_at
+FROM ({DISTINCT_FEED}) WHERE length(trim(id)) BETWEEN 1 AND 50 AND {_WIDTHS_OK}
+"""
+_COMPANY_WIDTHS_OK = " AND ".join(f"coalesce(length({c}), 0) <= 255" for c in COMPANIES.text_columns)
+INGEST_COMPANY_PAGES_SQL = f"""
+SELECT page_seq, position, batch_id, landed_at, page_total, id, name, domain, industry, city, country, created_at, modified_at
+FROM ({DISTINCT_PAGE_RECORDS}) WHERE length(trim(coalesce(id, ''))) BETWEEN 1 AND 50 AND {_COMPANY_WIDTHS_OK}
+"""
+ENSURE_TABLES_SQL = """
+SELECT table_name, CAST(ordinal_position AS INTEGER) AS position, column_name,
+       CASE data_type WHEN 'VARCHAR' THEN 'STRING' WHEN 'TIMESTAMP' THEN 'TIMESTAMP_NTZ' ELSE data_type END AS data_type
+FROM information_schema.columns WHERE table_name IN ('contacts', 'companies', 'sync_metadata')
+"""
+
+_TAKE = (
+    "w.id IS NOT NULL AND (o.id IS NULL OR (w.modified_at IS NOT NULL AND "
+    "(o.modified_at IS NULL OR o.modified_at < w.modified_at)))"
+)
+# Final table of the newer-only contacts stream, with synced_at left out (it is the
+# time of whichever micro-batch applied the row).
+CONTACTS_STREAM_SYNC_SQL = f"""
+WITH w AS ({latest(FEED_RECORDS, 'modified_at DESC NULLS LAST, ingest_seq')}),
+     o AS ({collapsed(CONTACTS, 'contacts')})
+SELECT coalesce(o.id, w.id) AS id,
+       {', '.join(f'CASE WHEN {_TAKE} THEN w.{c} ELSE o.{c} END AS {c}' for c in _values(CONTACTS))},
+       CAST(NULL AS TIMESTAMP) AS synced_at,
+       CASE WHEN o.id IS NULL THEN false ELSE o.is_deleted END AS is_deleted,
+       CASE WHEN o.id IS NULL THEN NULL ELSE o.deleted_at END AS deleted_at
+FROM o FULL OUTER JOIN w ON o.id = w.id
+"""

@@ -76,9 +76,9 @@ def duck_odd(odd):
 
 def _norm(v):
     if isinstance(v, float):
-        return None if math.isnan(v) else round(v, 6)
+        return None if math.isnan(v) else v
     if isinstance(v, decimal.Decimal):
-        return round(float(v), 6)
+        return float(v)
     if isinstance(v, dt.datetime):
         if v.tzinfo is not None:
             v = v.astimezone(dt.timezone.utc).replace(tzinfo=None)
@@ -90,8 +90,24 @@ def _norm(v):
     return v
 
 
+def _sortable(x):
+    if isinstance(x, float):
+        return repr(round(x, 3))
+    if isinstance(x, tuple):
+        return repr(tuple(_sortable(y) for y in x))
+    return repr(x)
+
+
 def _key(row):
-    return tuple((x is None, repr(x)) for x in row)
+    return tuple((x is None, _sortable(x)) for x in row)
+
+
+def _same(a, e) -> bool:
+    if isinstance(a, float) and isinstance(e, float):
+        return math.isclose(a, e, rel_tol=1e-9, abs_tol=1e-6)
+    if isinstance(a, tuple) and isinstance(e, tuple):
+        return len(a) == len(e) and all(_same(x, y) for x, y in zip(a, e))
+    return a == e
 
 
 def spark_rows(df) -> list[tuple]:
@@ -107,4 +123,4 @@ def assert_same_rows(actual: list[tuple], expected: list[tuple], ordered: bool =
         actual, expected = sorted(actual, key=_key), sorted(expected, key=_key)
     assert len(actual) == len(expected), f"{len(actual)} rows, expected {len(expected)}"
     for i, (a, e) in enumerate(zip(actual, expected)):
-        assert a == e, f"row {i}: {a} != {e}"
+        assert _same(a, e), f"row {i}: {a} != {e}"

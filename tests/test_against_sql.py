@@ -52,6 +52,18 @@ CASES = [
     (sj.format_watermark, sj.FORMAT_WATERMARK_SQL, False),
     (sj.read_sync_state, sj.READ_SYNC_STATE_SQL, False),
     (mj.change_volume_by_day, mj.CHANGE_VOLUME_BY_DAY_SQL, False),
+    (yj.count_changes, q.COUNT_CHANGES_SQL, False),
+    (yj.change_precheck, q.CHANGE_PRECHECK_SQL, False),
+    (mj.landing_lag, q.LANDING_LAG_SQL, False),
+    (sj.reconcile_decision, q.RECONCILE_DECISION_SQL, False),
+    (sj.advance_counter, q.ADVANCE_COUNTER_SQL, False),
+    (sj.reappeared_tombstones, q.REAPPEARED_TOMBSTONES_SQL, False),
+    (mj.missed_updates_audit, q.MISSED_UPDATES_AUDIT_SQL, False),
+    (mj.contact_company_match, q.CONTACT_COMPANY_MATCH_SQL, False),
+    (tj.compact_properties, q.COMPACT_PROPERTIES_SQL, False),
+    (sj.ingest_contact_feed, q.INGEST_CONTACT_FEED_SQL, False),
+    (sj.ingest_company_pages, q.INGEST_COMPANY_PAGES_SQL, False),
+    (tj.ensure_tables, q.ENSURE_TABLES_SQL, False),
     (mj.most_changed_records, mj.MOST_CHANGED_RECORDS_SQL, False),
     (mj.duplicate_emails, mj.DUPLICATE_EMAILS_SQL, False),
     (yj.contacts_incremental_sync, q.CONTACTS_INCREMENTAL_SYNC_SQL, False),
