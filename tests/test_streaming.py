@@ -60,8 +60,6 @@ def test_stream_sync_independent_of_micro_batches_and_restart(spark, sf001, duck
 def test_replayed_micro_batch_changes_nothing(spark, sf001):
     wh = context.warehouse(spark, sf001, ("contacts",))
     feed = context.source(spark, sf001).contact_feed()
-
-
     run = dt.datetime(2024, 4, 1)
     assert apply_micro_batch(wh, feed, 0, CONTACTS, run, "s")
     versions = len(wh.history("contacts"))
