@@ -63,14 +63,14 @@ def _digits(seed: int, index: Column, salt: str, n: int) -> Column:
     return F.lpad(h.cast("string"), n, "0")
 
 
-def generate_companies(spark: SparkSession, n: int = 3, seed: int = 0) -> DataFrame:
+def generate_companies(spark: SparkSession, n: int = 3, seed: int = 0, partitions: int | None = None) -> DataFrame:
     """``n`` companies: name, domain from name and index, industry, city, country."""
     i = F.col("company_index")
     name = F.concat(
         _draw(seed, i, "name1", _NAME_PARTS), F.lit("-"), _draw(seed, i, "name2", _NAME_PARTS),
         _draw(seed, i, "tail", _NAME_TAILS), F.lit(", "), _draw(seed, i, "form", _COMPANY_FORMS),
     )
-    base = spark.range(n).withColumnRenamed("id", "company_index").withColumn("name", name)
+    base = spark.range(0, n, 1, partitions).withColumnRenamed("id", "company_index").withColumn("name", name)
     return base.select(
         "company_index",
         "name",
@@ -83,12 +83,12 @@ def generate_companies(spark: SparkSession, n: int = 3, seed: int = 0) -> DataFr
 
 def generate_linked_contacts(
     spark: SparkSession, n: int, companies: DataFrame, n_companies: int, seed: int = 0,
-    max_broadcast_rows: int = DEFAULT_BROADCAST_ROWS,
+    max_broadcast_rows: int = DEFAULT_BROADCAST_ROWS, partitions: int | None = None,
 ) -> DataFrame:
     """``n`` contacts, each assigned uniformly to one of ``n_companies`` generated companies,
     carrying its name and its domain in the email."""
     i = F.col("contact_index")
-    base = spark.range(n).withColumnRenamed("id", "contact_index").select(
+    base = spark.range(0, n, 1, partitions).withColumnRenamed("id", "contact_index").select(
         "contact_index",
         _draw(seed, i, "first", _FIRST).alias("firstname"),
         _draw(seed, i, "last", _LAST).alias("lastname"),
