@@ -4,7 +4,8 @@ The stream reads the landing folder with the declared feed schema.  Each
 micro-batch is applied by ``foreachBatch`` as a newer-only upsert (files can land
 out of order, so an older change must never overwrite a newer stored one), then
 duplicate ids are collapsed, the table is written, and finally a progress row with
-the micro-batch id is written.  The checkpoint makes a restart resume after the last
+the micro-batch id is appended (one small idempotent directory per micro-batch, so
+progress never rewrites earlier rows).  The checkpoint makes a restart resume after the last
 committed micro-batch; a micro-batch that is replayed after a stop between the two
 writes is recognised by its id and changes nothing.
 
@@ -56,8 +57,7 @@ def apply_micro_batch(
     progress = wh.spark.createDataFrame(
         [(stream, batch_id, int(counts), changes.rows, run_ts)], PROGRESS_SCHEMA
     )
-    previous = wh.read(PROGRESS_TABLE) if wh.exists(PROGRESS_TABLE) else None
-    wh.write(PROGRESS_TABLE, progress if previous is None else previous.unionByName(progress), note=stream)
+    wh.append(PROGRESS_TABLE, progress, batch_key=f"{stream}-{batch_id}")
     changes.release()
     return True
 
