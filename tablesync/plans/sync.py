@@ -110,9 +110,9 @@ def change_scan(changes: DataFrame, watermark, options: SyncOptions) -> DataFram
     return scan
 
 
-def change_batch(scan: DataFrame, spec: ObjectSpec) -> DataFrame:
+def change_batch(scan: DataFrame, spec: ObjectSpec, arrival: list[str] | None = None) -> DataFrame:
     """The scan deduplicated: latest record per key, earliest arrival on ties."""
-    arrival = arrival_columns(spec)
+    arrival = arrival or arrival_columns(spec)
     cols = [spec.key, *spec.value_columns, *arrival]
     return latest_per_key(scan.select(*cols), spec.key, "modified_at", arrival).drop(*arrival)
 
@@ -258,7 +258,8 @@ def _changes_run(
     scan = change_scan(source.change_records(spec), stored_wm, options).observe(
         fetched_obs, F.count(F.lit(1)).alias("rows")
     )
-    batch, batch_wm = _measure_batch(change_batch(scan, spec))
+    arrival = source.arrival_columns(spec) if hasattr(source, "arrival_columns") else None
+    batch, batch_wm = _measure_batch(change_batch(scan, spec, arrival))
     n_fetched = int(fetched_obs.get["rows"])
     table = _merge_batch(wh, spec, batch, options)
 

@@ -98,7 +98,7 @@ def keep_latest_synced(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def verify_unique(spark: SparkSession, folder: str) -> DataFrame:
-    """Rows against distinct ids per table, plus one overall verdict."""
+    """Rows against distinct ids per table, plus one overall result."""
     per = _per_table(spark, folder, census).select(
         "table_name", F.col("total_rows").alias("rows"), "distinct_ids",
         (F.col("total_rows") == F.col("distinct_ids")).alias("is_unique"),

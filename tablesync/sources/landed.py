@@ -150,6 +150,54 @@ def page_records(pages: DataFrame, spec: ObjectSpec = COMPANIES, keep_raw: bool
     return explode_pages(parse_pages(pages, spec), spec, keep_raw)
 
 
+def read_page_files(spark: SparkSession, path: str, spec: ObjectSpec = COMPANIES) -> DataFrame:
+    """Search response pages landed as JSON files, one page per file.
+
+    Read with the declared page schema; a file that is not a JSON object with a
+    results array gives a page whose ``results`` is null.  Arrival order is the
+    file's modification time, then its path.  Columns: ``page_file``, ``landed_at``,
+    ``page_total``, ``results``.
+    """
+    schema = page_body_schema(spec)
+    pages = spark.read.schema(schema).option("multiLine", "true").option("mode", "PERMISSIVE").json(path)
+    return pages.select(
+        F.col("_metadata.file_path").alias("page_file"),
+        F.col("_metadata.file_modification_time").alias("landed_at"),
+        F.col("total").alias("page_total"),
+        "results",
+    )
+
+
+def file_page_records(pages: DataFrame, spec: ObjectSpec = COMPANIES) -> DataFrame:
+    """One row per element of results[] in JSON page files, with its 0-based position."""
+    rec = pages.where(F.col("results").isNotNull()).select(
+        "page_file", "landed_at", "page_total", F.posexplode("results").alias("position", "record")
+    )
+    return rec.select(
+        "landed_at", "page_file", "position", "page_total", F.col("record.id").alias(spec.key),
+        *_values(spec, "record.properties"),
+    )
+
+
+class PageFileSource:
+    """Changes of one object landed as JSON page files, with a listing table beside them."""
+
+    def __init__(self, spark: SparkSession, pages_path: str, listing: "LandedSource", spec: ObjectSpec = COMPANIES):
+        self.spark = spark
+        self.pages_path = pages_path
+        self.listing = listing
+        self.spec = spec
+
+    def change_records(self, spec: ObjectSpec) -> DataFrame:
+        return file_page_records(read_page_files(self.spark, self.pages_path, spec), spec)
+
+    def snapshot_records(self, spec: ObjectSpec) -> DataFrame:
+        return self.listing.snapshot_records(spec)
+
+    def arrival_columns(self, spec: ObjectSpec) -> list[str]:
+        return ["landed_at", "page_file", "position"]
+
+
 class LandedSource:
     """The landed tables of one source, located under a folder as ``<name>.parquet``.
 
@@ -181,6 +229,9 @@ class LandedSource:
     def snapshot_records(self, spec: ObjectSpec) -> DataFrame:
         return flatten_snapshot(self.snapshot(spec), spec)
 
+    def arrival_columns(self, spec: ObjectSpec) -> list[str]:
+        return arrival_columns(spec)
+
     def change_records(self, spec: ObjectSpec) -> DataFrame:
         """Flattened change records with their arrival-order columns."""
         if spec.object_type == CONTACTS.object_type:

@@ -187,3 +187,29 @@ def test_small_batch_upsert_does_not_shuffle_the_table(spark, sf001):
     contacts_scans = [line for line in plan.splitlines() if "contacts.parquet" in line]
     assert contacts_scans, "the table is scanned"
     assert "SortMergeJoin" not in plan
+
+
+def test_json_page_files_give_the_same_records_and_sync(spark, sf001):
+    from tablesync.plans.sync import SyncOptions, sync_object
+    from tablesync.sources.landed import LandedSource, PageFileSource, file_page_records, read_page_files
+
+    pages = spark.read.parquet(f"{sf001}/company_pages.parquet").orderBy("page_seq").limit(40).collect()
+    folder = tempfile.mkdtemp(prefix="pages-")
+    for i, page in enumerate(pages):
+        with open(f"{folder}/page-{i:05d}.json", "w", encoding="utf-8") as fh:
+            fh.write(page["body"])
+    # A page cut short, made up for the test: it must contribute no records.
+    with open(f"{folder}/page-99999.json", "w", encoding="utf-8") as fh:
+        fh.write(pages[0]["body"][: len(pages[0]["body"]) // 2])
+    records = file_page_records(read_page_files(spark, folder))
+    expected = LandedSource(spark, sf001).change_records(COMPANIES).where(
+        F.col("page_seq").isin([p["page_seq"] for p in pages])
+    )
+    cols = ["id", *COMPANIES.value_columns]
+    assert sorted(records.select(*cols).collect()) == sorted(expected.select(*cols).collect())
+    wh = context.warehouse(spark, sf001)
+    source = PageFileSource(spark, folder, LandedSource(spark, sf001))
+    result = sync_object(wh, source, COMPANIES, SyncOptions(run_ts=RUN, fail_on_mismatch=False), run_kind="incremental")
+    assert result.report["fetched"] == records.where(
+        F.col("modified_at") >= F.lit("2024-03-12 18:30:00").cast("timestamp_ntz")
+    ).count()
