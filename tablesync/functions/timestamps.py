@@ -55,8 +55,20 @@ def parse_time(text: Column | str) -> Column:
 
 
 def micros_since_epoch(ts: Column) -> Column:
-    """Microseconds between 1970-01-01 and a zone-less timestamp."""
-    return F.timestamp_diff("MICROSECOND", epoch_ntz(), ts)
+    """Microseconds between 1970-01-01 and a zone-less timestamp.
+
+    Built from the date and clock fields, which need no time zone.  (A timestamp
+    difference on zone-less values goes through the session zone and is an hour off
+    for clock times that fall in that zone's daylight-saving gap.)
+    """
+    days = F.unix_date(ts.cast("date")).cast("bigint")
+    seconds = F.date_part(F.lit("SECOND"), ts)
+    return (
+        days * 86_400_000_000
+        + F.hour(ts).cast("bigint") * 3_600_000_000
+        + F.minute(ts).cast("bigint") * 60_000_000
+        + (seconds * 1_000_000).cast("bigint")
+    )
 
 
 def watermark_millis(ts: Column) -> Column:

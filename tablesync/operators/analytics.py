@@ -158,7 +158,8 @@ def time_slices(
     while length > min_ms:
         length = length - max(min_ms, length // 2)
         depth += 1
-    with_m = records.select(F.timestamp_diff("MILLISECOND", ntz_literal(lower), F.col("modified_at")).alias("m"))
+    offset = micros_since_epoch(F.col("modified_at")) - micros_since_epoch(ntz_literal(lower))
+    with_m = records.select(F.floor(offset / 1000).alias("m"))
     m = F.col("m")
     a0 = F.floor(m / top_ms) * top_ms
     b0 = F.least(a0 + top_ms, F.lit(span))

@@ -296,3 +296,14 @@ def test_payloads_of_one_hundred(spark):
 def test_domain_from_name(spark):
     df = spark.createDataFrame([("Oak-Hill, Inc.", 7)], "name string, i int")
     assert df.select(derive_domain(F.col("name"), F.col("i"))).first()[0] == "oak-hillinc7.com"
+
+
+def test_epoch_micros_ignore_the_session_zone_in_a_daylight_saving_gap(spark):
+    from tablesync.functions.timestamps import micros_since_epoch
+
+    spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+    try:
+        df = spark.createDataFrame([("2024-03-10 02:30:00.5",)], "s string").select(F.col("s").cast("timestamp_ntz").alias("t"))
+        assert df.select(micros_since_epoch(F.col("t"))).first()[0] == 1710037800500000
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", "UTC")
