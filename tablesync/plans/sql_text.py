@@ -336,3 +336,19 @@ SELECT coalesce(o.id, w.id) AS id,
        CASE WHEN o.id IS NULL THEN NULL ELSE o.deleted_at END AS deleted_at
 FROM o FULL OUTER JOIN w ON o.id = w.id
 """
+
+CLEANUP_DUPLICATES_SQL = " UNION ALL ".join(
+    f"""SELECT '{t}' AS table_name, (SELECT count(*) FROM {t}) AS rows_before,
+       (SELECT count(DISTINCT id) FROM {t}) AS keys_before,
+       (SELECT count(*) FROM (SELECT id FROM {t} GROUP BY id HAVING count(*) > 1)) AS duplicate_keys,
+       (SELECT CAST(coalesce(sum(n - 1), 0) AS BIGINT) FROM (SELECT count(*) AS n FROM {t} GROUP BY id HAVING count(*) > 1))
+         AS surplus_rows,
+       (SELECT count(*) FROM ({collapsed(spec, t)})) AS rows_after,
+       (SELECT count(DISTINCT id) FROM ({collapsed(spec, t)})) AS keys_after,
+       true AS is_unique"""
+    for t, spec in (("contacts", CONTACTS), ("companies", COMPANIES))
+)
+SYNC_IF_CHANGED_SQL = f"""
+WITH n AS ({COUNT_CHANGES_SQL})
+SELECT object_type, changed, (SELECT max(changed) FROM n) >= 1 AS ran FROM n
+"""

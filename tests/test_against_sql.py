@@ -64,6 +64,8 @@ CASES = [
     (sj.ingest_contact_feed, q.INGEST_CONTACT_FEED_SQL, False),
     (sj.ingest_company_pages, q.INGEST_COMPANY_PAGES_SQL, False),
     (tj.ensure_tables, q.ENSURE_TABLES_SQL, False),
+    (tj.cleanup_duplicates, q.CLEANUP_DUPLICATES_SQL, False),
+    (yj.sync_if_changed, q.SYNC_IF_CHANGED_SQL, False),
     (mj.most_changed_records, mj.MOST_CHANGED_RECORDS_SQL, False),
     (mj.duplicate_emails, mj.DUPLICATE_EMAILS_SQL, False),
     (yj.contacts_incremental_sync, q.CONTACTS_INCREMENTAL_SYNC_SQL, False),
