@@ -213,3 +213,18 @@ def test_json_page_files_give_the_same_records_and_sync(spark, sf001):
     assert result.report["fetched"] == records.where(
         F.col("modified_at") >= F.lit("2024-03-12 18:30:00").cast("timestamp_ntz")
     ).count()
+
+
+def test_command_line_runs_twice_on_one_warehouse(spark, sf001, capsys):
+    from tablesync.__main__ import main
+
+    wh_dir = tempfile.mkdtemp(prefix="cli-")
+    args = ["--landed", sf001, "--warehouse", wh_dir, "--seed", sf001, "--run-time", "2024-04-01T00:00:00"]
+    assert main(["sync", *args]) == 1, "reappeared tombstones fail validation after state is saved"
+    first = capsys.readouterr().out.strip().splitlines()
+    assert len(first) == 1 and '"counts_match": false' in first[0]
+    assert main(["sync", *args[:4], "--run-time", "2024-04-01T00:05:00", "--restore"]) == 0
+    second = capsys.readouterr().out.strip().splitlines()
+    assert len(second) == 2 and all('"counts_match": true' in line for line in second)
+    state = {r["object_type"]: r for r in Warehouse(spark, wh_dir).read("sync_metadata").collect()}
+    assert state["contacts"]["runs_since_reconcile"] == 0 and state["contacts"]["counts_match"] is True
