@@ -14,7 +14,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tablesync.operators.joins import DEFAULT_BROADCAST_ROWS, Measured
+from tablesync.operators.joins import Measured
 
 
 def top_per_key(df: DataFrame, key: str, order: Sequence[Column]) -> DataFrame:
@@ -70,7 +70,7 @@ def collapse_duplicates(
     df: DataFrame,
     key: str = "id",
     duplicates: Measured | None = None,
-    max_broadcast_rows: int = DEFAULT_BROADCAST_ROWS,
+    max_broadcast_rows: int | None = None,
 ) -> DataFrame:
     """Collapse only the keys that have several rows; other rows pass unchanged.
 

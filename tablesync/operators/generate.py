@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tablesync.functions.text import derive_domain, derive_email
-from tablesync.operators.joins import DEFAULT_BROADCAST_ROWS
+from tablesync.operators.joins import fits
 
 # Industry codes the sample loader draws from (45 valid CRM industry codes).
 INDUSTRIES = [
@@ -83,7 +83,7 @@ def generate_companies(spark: SparkSession, n: int = 3, seed: int = 0, partition
 
 def generate_linked_contacts(
     spark: SparkSession, n: int, companies: DataFrame, n_companies: int, seed: int = 0,
-    max_broadcast_rows: int = DEFAULT_BROADCAST_ROWS, partitions: int | None = None,
+    max_broadcast_rows: int | None = None, partitions: int | None = None,
 ) -> DataFrame:
     """``n`` contacts, each assigned uniformly to one of ``n_companies`` generated companies,
     carrying its name and its domain in the email."""
@@ -98,7 +98,7 @@ def generate_linked_contacts(
     if n_companies > 0:
         pick = F.pmod(F.xxhash64(F.lit(seed), i, F.lit("company")), F.lit(n_companies))
         comp = companies.select(F.col("company_index").alias("_pick"), F.col("name").alias("company"), F.col("domain").alias("_domain"))
-        if n_companies <= max_broadcast_rows:
+        if fits(comp, n_companies, max_broadcast_rows):
             comp = F.broadcast(comp)
         linked = base.withColumn("_pick", pick).join(comp, "_pick", "inner")
     else:

@@ -19,7 +19,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tablesync.functions.timestamps import ntz_literal
-from tablesync.operators.joins import DEFAULT_BROADCAST_ROWS, Measured
+from tablesync.operators.joins import Measured, fits
 from tablesync.spec import ObjectSpec
 
 
@@ -85,7 +85,7 @@ def upsert(
     run_ts: dt.datetime,
     only_if_newer: bool = False,
     measured_batch: Measured | None = None,
-    max_broadcast_rows: int = DEFAULT_BROADCAST_ROWS,
+    max_broadcast_rows: int | None = None,
     present: Measured | None = None,
     mark_inserted: bool = False,
 ) -> DataFrame:
@@ -105,9 +105,11 @@ def upsert(
     the rows of new keys, so callers can count inserts in an aggregate they run anyway.
     """
     target = target.select(*spec.columns)
-    rows = measured_batch.rows if measured_batch is not None else Measured(batch).rows
+    if measured_batch is None:
+        measured_batch = Measured(batch)
+    rows = measured_batch.rows
     b = _batch_side(batch, spec)
-    if rows <= max_broadcast_rows:
+    if fits(batch, rows, max_broadcast_rows):
         keys = batch.select(spec.key)
         if only_if_newer:
             b = b.join(_newest_stored(target, spec, F.broadcast(keys)), spec.key, "left")
@@ -135,7 +137,7 @@ def insert_missing(
     records: DataFrame,
     spec: ObjectSpec,
     run_ts: dt.datetime,
-    max_broadcast_rows: int = DEFAULT_BROADCAST_ROWS,
+    max_broadcast_rows: int | None = None,
 ) -> tuple[Measured, Measured]:
     """Rows to insert for keys the table lacks entirely (a tombstone counts as present).
 

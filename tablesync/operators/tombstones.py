@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tablesync.functions.timestamps import ntz_literal
-from tablesync.operators.joins import DEFAULT_BROADCAST_ROWS, Measured
+from tablesync.operators.joins import Measured
 
 
 def is_active() -> Column:
@@ -66,7 +66,7 @@ def _mark(df: DataFrame, keys: Measured, key: str, max_broadcast_rows: int) -> D
 
 
 def soft_delete(
-    df: DataFrame, keys: Measured, run_ts: dt.datetime, key: str = "id", max_broadcast_rows: int = DEFAULT_BROADCAST_ROWS
+    df: DataFrame, keys: Measured, run_ts: dt.datetime, key: str = "id", max_broadcast_rows: int | None = None
 ) -> DataFrame:
     """Flag every row whose key is in ``keys`` (already deleted copies too) and stamp
     ``deleted_at`` with the run time; other columns and rows are unchanged."""

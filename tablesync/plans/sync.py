@@ -35,7 +35,7 @@ from pyspark.sql import functions as F
 
 from tablesync.functions.timestamps import ntz_literal
 from tablesync.operators.dedup import collapse_duplicates, latest_per_key
-from tablesync.operators.joins import DEFAULT_BROADCAST_ROWS, Measured
+from tablesync.operators.joins import Measured
 from tablesync.operators.merge import stamp_audit_columns, upsert
 from tablesync.operators.reconcile import key_flags, latest_listing
 from tablesync.operators.state import (
@@ -61,7 +61,7 @@ class SyncOptions:
     only_if_newer: bool = False
     monotonic: bool = False
     fail_on_mismatch: bool = True
-    max_broadcast_rows: int = DEFAULT_BROADCAST_ROWS
+    max_broadcast_rows: int | None = None
 
 
 @dataclass
