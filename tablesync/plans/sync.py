@@ -62,6 +62,7 @@ class SyncOptions:
     monotonic: bool = False
     fail_on_mismatch: bool = True
     max_broadcast_rows: int | None = None
+    max_delete_fraction: float | None = None
 
 
 @dataclass
@@ -73,6 +74,12 @@ class SyncResult:
     report: dict = field(default_factory=dict)
 
 
+class DeleteGuard(RuntimeError):
+    """Raised before anything is written when a reconciling run would soft-delete more
+    than ``max_delete_fraction`` of the active keys (for example after an empty or
+    partial source listing)."""
+
+
 class CountMismatch(RuntimeError):
     """Raised after state is saved when the validated counts differ."""
 
@@ -288,8 +295,16 @@ def _changes_run(
             F.count_if(F.col("rows") > 1).alias("dups"),
             F.sum(F.when(F.col("rows") > 1, F.col("rows") - 1)).alias("surplus"),
             F.count_if("inserted").alias("inserted"),
+            F.count_if("has_active").alias("active_keys"),
         ).collect()[0]
         inserted_keys = f["inserted"]
+        if options.max_delete_fraction is not None and f["vanished"] > options.max_delete_fraction * f["active_keys"]:
+            flags.unpersist()
+            batch.release()
+            raise DeleteGuard(
+                f"{spec.object_type}: {f['vanished']} of {f['active_keys']} active keys would be soft-deleted; "
+                f"the limit is {options.max_delete_fraction:.0%}"
+            )
         missing = Measured(flags.where(F.col("listed") & ~F.col("has_active")).select(spec.key), f["missing"])
         absent = Measured(flags.where(F.col("listed") & F.col("rows").isNull()).select(spec.key), f["absent"])
         vanished = Measured(flags.where(F.col("has_active") & ~F.col("listed")).select(spec.key), f["vanished"])

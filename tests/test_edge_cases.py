@@ -307,3 +307,13 @@ def test_epoch_micros_ignore_the_session_zone_in_a_daylight_saving_gap(spark):
         assert df.select(micros_since_epoch(F.col("t"))).first()[0] == 1710037800500000
     finally:
         spark.conf.set("spark.sql.session.timeZone", "UTC")
+
+
+def test_delete_guard_stops_before_writing(spark):
+    from tablesync.plans.sync import DeleteGuard
+
+    wh = warehouse(spark, [contact("1"), contact("2")], [state(T1, runs=10, source=2, target=2)])
+    versions = len(wh.history("contacts")), len(wh.history("sync_metadata"))
+    with pytest.raises(DeleteGuard):
+        sync_object(wh, Frames(spark, [], []), CONTACTS, SyncOptions(run_ts=RUN, max_delete_fraction=0.5), run_kind="reconcile")
+    assert (len(wh.history("contacts")), len(wh.history("sync_metadata"))) == versions
