@@ -7,6 +7,7 @@ import datetime as dt
 import math
 import tempfile
 
+import pytest
 from pyspark.sql import functions as F
 
 from tablesync.operators import generate as gen
@@ -44,8 +45,10 @@ def _slices_by_hand(times, lower, upper, cap, top_ms=6 * 3600 * 1000, min_ms=100
     return [(lower + dt.timedelta(milliseconds=x), lower + dt.timedelta(milliseconds=y), n, n >= cap) for x, y, n in out]
 
 
-def test_time_slices_match_sequential_split(spark, sf001):
-    records = context.source(spark, sf001).change_records(CONTACTS).where(F.col("modified_at").isNotNull())
+@pytest.mark.parametrize("which", ["sf001", "odd"])
+def test_time_slices_match_sequential_split(spark, request, which):
+    folder = request.getfixturevalue(which)
+    records = context.source(spark, folder).change_records(CONTACTS).where(F.col("modified_at").isNotNull())
     lower = dt.datetime(2024, 3, 10, 6, 0, 0, 250000)
     upper = RUN + dt.timedelta(milliseconds=1)
     rows = records.where(F.col("modified_at") >= F.lit("2024-03-10 06:00:00.25").cast("timestamp_ntz")).where(
