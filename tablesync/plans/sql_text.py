@@ -352,3 +352,53 @@ SYNC_IF_CHANGED_SQL = f"""
 WITH n AS ({COUNT_CHANGES_SQL})
 SELECT object_type, changed, (SELECT max(changed) FROM n) >= 1 AS ran FROM n
 """
+
+
+def _object_run_report(spec: ObjectSpec) -> str:
+    """One report row for the run the stored state chooses for the object."""
+    target = spec.object_type
+    values = _values(spec)
+    vals = ", ".join(values)
+    reason = _REASON.replace("s.", "st.")
+    first = ", ".join(f"CASE WHEN l.id IS NOT NULL THEN l.{c} ELSE c.{c} END AS {c}" for c in values)
+    listing_table = "contact_snapshot" if spec is CONTACTS else "company_snapshot"
+    return run_ctes(spec) + f""",
+st AS (SELECT * FROM sync_metadata WHERE object_type = '{target}'),
+kind AS (SELECT CASE WHEN (SELECT watermark FROM st) IS NULL THEN 'initial'
+                     WHEN (SELECT {reason} FROM (SELECT 1 AS one) LEFT JOIN st ON true) <> 'counts_match' THEN 'reconcile'
+                     ELSE 'incremental' END AS k),
+iup AS (
+  SELECT c.id, {first}, CASE WHEN l.id IS NOT NULL THEN {RUN} ELSE c.synced_at END AS synced_at, c.is_deleted, c.deleted_at
+  FROM {target} c LEFT JOIN snap l ON c.id = l.id
+  UNION ALL SELECT id, {vals}, {RUN}, false, NULL FROM snap WHERE id NOT IN (SELECT id FROM {target})),
+ini AS ({collapsed(spec, 'iup')}),
+inc AS ({collapsed(spec, 'up')}),
+rec AS ({collapsed(spec, 't3')})
+SELECT '{target}' AS object_type, k AS run_kind,
+  CASE k WHEN 'initial' THEN (SELECT count(*) FROM {listing_table}) ELSE (SELECT count(*) FROM scan) END AS fetched,
+  CASE k WHEN 'initial' THEN (SELECT count(*) FROM snap) ELSE (SELECT count(*) FROM b) END AS batch_keys,
+  CASE k WHEN 'initial' THEN (SELECT count(*) FROM snap WHERE id NOT IN (SELECT id FROM {target}))
+         ELSE (SELECT count(*) FROM b WHERE id NOT IN (SELECT id FROM {target})) END AS inserted,
+  CASE k WHEN 'initial' THEN (SELECT count(*) FROM snap WHERE id IN (SELECT id FROM {target}))
+         ELSE (SELECT count(*) FROM b WHERE id IN (SELECT id FROM {target})) END AS updated,
+  CASE k WHEN 'reconcile' THEN (SELECT count(*) FROM missing) ELSE 0 END AS recovered,
+  CASE k WHEN 'reconcile' THEN (SELECT count(*) FROM vanished) ELSE 0 END AS soft_deleted,
+  CASE k WHEN 'initial' THEN (SELECT count(*) FROM iup) - (SELECT count(*) FROM ini)
+         WHEN 'incremental' THEN (SELECT count(*) FROM up) - (SELECT count(*) FROM inc)
+         ELSE (SELECT count(*) FROM t3) - (SELECT count(*) FROM rec) END AS duplicate_rows_removed,
+  CASE k WHEN 'initial' THEN (SELECT count(*) FROM snap) WHEN 'reconcile' THEN (SELECT count(*) FROM skeys) END AS source_count,
+  CASE k WHEN 'initial' THEN (SELECT count(*) FROM ini WHERE is_deleted IS DISTINCT FROM true)
+         WHEN 'reconcile' THEN (SELECT count(*) FROM rec WHERE is_deleted IS DISTINCT FROM true) END AS target_count,
+  CASE k WHEN 'initial' THEN (SELECT count(*) FROM snap) = (SELECT count(*) FROM ini WHERE is_deleted IS DISTINCT FROM true)
+         WHEN 'reconcile' THEN (SELECT count(*) FROM skeys) = (SELECT count(*) FROM rec WHERE is_deleted IS DISTINCT FROM true)
+         END AS counts_match
+FROM kind"""
+
+
+# Both objects in order; an object whose validated counts differ stops the job, so
+# the objects after it have no row.
+SYNC_ALL_OBJECTS_SQL = f"""
+WITH c AS ({_object_run_report(CONTACTS)}),
+     k AS ({_object_run_report(COMPANIES)})
+SELECT * FROM c UNION ALL SELECT * FROM k WHERE (SELECT counts_match FROM c) IS DISTINCT FROM false
+"""
