@@ -114,9 +114,31 @@ def contact_company_match(contacts: DataFrame, companies: DataFrame, key: str =
     )
 
 
-def approx_key_count(keys: DataFrame, key: str = "id", rsd: float = 0.005) -> Column:
-    """HyperLogLog++ estimate of distinct keys (independent of row order)."""
-    return F.approx_count_distinct(key, rsd)
+def sync_lag(changes: DataFrame, state: DataFrame, upper: Column) -> DataFrame:
+    """Per object with state: how far the watermark trails the newest landed change.
+
+    ``changes`` holds ``object_type, id, modified_at``.  Counts records and distinct
+    ids pending at or after the watermark and before ``upper``; the lag is the time
+    from the watermark to the newest such change, in seconds (null when none).
+    """
+    wm = state.select("object_type", "watermark")
+    pending = changes.join(F.broadcast(wm), "object_type").where(
+        (F.col("modified_at") < upper) & (F.col("watermark").isNull() | (F.col("modified_at") >= F.col("watermark")))
+    )
+    per = pending.groupBy("object_type").agg(
+        F.count(F.lit(1)).alias("pending_records"),
+        F.count_distinct("id").alias("pending_ids"),
+        F.max("modified_at").alias("newest_change"),
+    )
+    lag = (micros_since_epoch(F.col("newest_change")) - micros_since_epoch(F.col("watermark"))) / SECONDS
+    return wm.join(per, "object_type", "left").select(
+        "object_type",
+        "watermark",
+        "newest_change",
+        F.coalesce("pending_records", F.lit(0)).alias("pending_records"),
+        F.coalesce("pending_ids", F.lit(0)).alias("pending_ids"),
+        lag.alias("lag_seconds"),
+    )
 
 
 def approx_time_quantiles(

@@ -61,7 +61,3 @@ class Measured:
 
     def release(self) -> None:
         self.df.unpersist()
-
-
-def measure(df: DataFrame) -> Measured:
-    return Measured(df)

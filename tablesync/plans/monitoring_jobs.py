@@ -97,6 +97,14 @@ def approx_source_key_count(spark: SparkSession, folder: str) -> DataFrame:
     return keys.groupBy("object_type").agg(F.approx_count_distinct("id", 0.005).cast("bigint").alias("approx_ids"))
 
 
+def sync_lag(spark: SparkSession, folder: str, run_ts: dt.datetime | None = None) -> DataFrame:
+    """Per object: watermark, newest landed change before the run, pending records and
+    ids, and how many seconds the watermark trails that change."""
+    R = context.run_time(spark, run_ts)
+    upper = F.timestamp_add("MILLISECOND", F.lit(1), F.lit(R.isoformat(sep=" ")).cast("timestamp_ntz"))
+    return analytics.sync_lag(change_keys(spark, folder), context.state_table(spark, folder), upper)
+
+
 def _pending(spark: SparkSession, folder: str, run_ts: dt.datetime | None) -> DataFrame:
     """Change records with ``watermark <= modified < run + 1 ms`` per object."""
     R = context.run_time(spark, run_ts)

@@ -67,6 +67,7 @@ CASES = [
     (tj.cleanup_duplicates, q.CLEANUP_DUPLICATES_SQL, False),
     (yj.sync_if_changed, q.SYNC_IF_CHANGED_SQL, False),
     (yj.sync_all_objects, q.SYNC_ALL_OBJECTS_SQL, False),
+    (mj.sync_lag, q.SYNC_LAG_SQL, False),
     (mj.most_changed_records, mj.MOST_CHANGED_RECORDS_SQL, False),
     (mj.duplicate_emails, mj.DUPLICATE_EMAILS_SQL, False),
     (yj.contacts_incremental_sync, q.CONTACTS_INCREMENTAL_SYNC_SQL, False),
