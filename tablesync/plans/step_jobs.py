@@ -58,8 +58,10 @@ def stamp_audit_columns(spark: SparkSession, folder: str, run_ts: dt.datetime |
 
 
 def stage_batch(spark: SparkSession, folder: str, run_ts: dt.datetime | None = None) -> DataFrame:
-    """The batch shaped like the table; rows over a declared width are set aside."""
-    staged, _ = stage(latest_per_key(spark, folder, run_ts), CONTACTS, context.run_time(spark, run_ts))
+    """The batch shaped like the table; rows over a declared width are set aside and
+    reported in the ``stage_rejects`` table with the names of the columns that do not fit."""
+    staged, rejected = stage(latest_per_key(spark, folder, run_ts), CONTACTS, context.run_time(spark, run_ts))
+    context.warehouse(spark, folder, ()).write("stage_rejects", rejected, note="over declared width")
     return staged
 
 

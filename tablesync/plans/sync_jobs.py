@@ -18,6 +18,7 @@ from tablesync.operators.state import change_precheck as precheck_row
 from tablesync.operators.state import count_changes as changes_per_object
 from tablesync.plans import context
 from tablesync.plans.maintenance import backfill_in_chunks as backfill
+from tablesync.plans.maintenance import ensure_tables
 from tablesync.plans.sync import CountMismatch, SyncOptions, SyncResult, report_frame, sync_all, sync_object
 from tablesync.plans.monitoring_jobs import change_keys
 from tablesync.session import new_work_folder
@@ -43,8 +44,18 @@ def run_sync(
 
 
 def contacts_first_load(spark: SparkSession, folder: str, run_ts: dt.datetime | None = None) -> DataFrame:
-    """First load with no watermark: the full listing, one row per id, becomes the table."""
-    return run_sync(spark, folder, CONTACTS, "initial", run_ts, tables=()).table
+    """First load with no watermark: the full listing, one row per id, becomes the table.
+
+    Runs on a warehouse without contacts table or state: both are created empty, then
+    the loaded table and the state row are written.
+    """
+    wh = context.warehouse(spark, folder, ())
+    ensure_tables(wh, [CONTACTS])
+    opts = SyncOptions(run_ts=context.run_time(spark, run_ts))
+    try:
+        return sync_object(wh, context.source(spark, folder), CONTACTS, opts, run_kind="initial").table
+    except CountMismatch as err:
+        return err.result.table
 
 
 def contacts_incremental_sync(spark: SparkSession, folder: str, run_ts: dt.datetime | None = None) -> DataFrame:
