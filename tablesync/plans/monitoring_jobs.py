@@ -7,8 +7,6 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tablesync.functions.timestamps import parse_time_duckdb
-from tablesync.functions.text import NORM_DUCKDB
 from tablesync.operators import analytics
 from tablesync.operators.dedup import collapse_duplicates
 from tablesync.operators.reconcile import latest_listing
@@ -141,45 +139,3 @@ def slice_by_time(spark: SparkSession, folder: str, run_ts: dt.datetime | None =
         & (F.col("modified_at") < F.lit(upper.isoformat(sep=" ")).cast("timestamp_ntz"))
     )
     return analytics.time_slices(rows, W, upper)
-
-
-# Independent DuckDB statements of the reports above, over the tables as views.
-_T_FEED = parse_time_duckdb("properties.lastmodifieddate")
-_PAGE_RECORDS_DUCKDB = f"""
-  SELECT 'companies' AS object_type, page_seq, batch_id, landed_at,
-         json_extract_string(r, '$.id') AS id,
-         {parse_time_duckdb("json_extract_string(r, '$.properties.hs_lastmodifieddate')")} AS modified_at
-  FROM (SELECT page_seq, batch_id, landed_at, unnest(json_extract(body, '$.results[*]')) AS r
-        FROM company_pages WHERE json_valid(body) AND json_type(body, '$.results') = 'ARRAY')
-"""
-CHANGE_RECORDS_DUCKDB = f"""
-  SELECT 'contacts' AS object_type, contact_id AS id, modified_at FROM
-    (SELECT contact_id, {_T_FEED} AS modified_at FROM contact_feed)
-  UNION ALL
-  SELECT object_type, id, modified_at FROM ({_PAGE_RECORDS_DUCKDB})
-"""
-CHANGE_VOLUME_BY_DAY_SQL = f"""
-WITH v AS (SELECT DISTINCT object_type, id, modified_at FROM ({CHANGE_RECORDS_DUCKDB}) WHERE modified_at IS NOT NULL)
-SELECT object_type, CAST(modified_at AS DATE) AS day, count(*) AS versions, count(DISTINCT id) AS changed_ids
-FROM v GROUP BY 1, 2
-"""
-MOST_CHANGED_RECORDS_SQL = f"""
-WITH v AS (SELECT DISTINCT object_type, id, modified_at FROM ({CHANGE_RECORDS_DUCKDB}) WHERE modified_at IS NOT NULL),
-     c AS (SELECT object_type, id, count(*) AS versions FROM v GROUP BY 1, 2),
-     r AS (SELECT *, row_number() OVER (PARTITION BY object_type ORDER BY versions DESC, id) AS rank FROM c)
-SELECT object_type, CAST(rank AS INTEGER) AS rank, id, versions FROM r WHERE rank <= 10
-"""
-_NORM = NORM_DUCKDB
-_CURRENT_CONTACTS_DUCKDB = """
-  SELECT * FROM (
-    SELECT id, max(email) AS email, max(firstname) AS firstname, max(lastname) AS lastname, max(phone) AS phone,
-           max(jobtitle) AS jobtitle, max(company) AS company, max(created_at) AS created_at,
-           max(modified_at) AS modified_at, max(synced_at) AS synced_at, max(is_deleted) AS is_deleted,
-           max(deleted_at) AS deleted_at
-    FROM contacts GROUP BY id) WHERE is_deleted IS DISTINCT FROM true
-"""
-DUPLICATE_EMAILS_SQL = f"""
-WITH e AS (SELECT DISTINCT id, {_NORM.format(x='email')} AS email_norm FROM ({_CURRENT_CONTACTS_DUCKDB}))
-SELECT email_norm, list_sort(list(id)) AS ids, count(*) AS id_count
-FROM e WHERE email_norm IS NOT NULL GROUP BY email_norm HAVING count(*) > 1
-"""

@@ -6,6 +6,7 @@ returns; the tests compare the two over whole tables.  Run time 2024-04-01 00:00
 
 from __future__ import annotations
 
+from tablesync.functions.text import NORM_DUCKDB
 from tablesync.functions.timestamps import parse_time_duckdb as t
 from tablesync.spec import COMPANIES, CONTACTS, ObjectSpec
 
@@ -203,11 +204,8 @@ SYNC_REPORT_SQL = report_sql(CONTACTS)
 CONTACTS_FIRST_LOAD_SQL = first_load_sql(CONTACTS)
 BACKFILL_IN_CHUNKS_SQL = CONTACTS_FIRST_LOAD_SQL
 
-_NORM = "NULLIF(lower(regexp_replace({x}, '^[\\s\\p{{Z}}]+|[\\s\\p{{Z}}]+$', '', 'g')), '')"
-
-
 def norm(x: str) -> str:
-    return _NORM.format(x=x)
+    return NORM_DUCKDB.format(x=x)
 
 
 OBJECTS = "(SELECT 'contacts' AS object_type UNION SELECT 'companies' UNION SELECT object_type FROM sync_metadata)"
@@ -413,3 +411,19 @@ SELECT s.object_type, s.watermark, p.newest_change, coalesce(p.pending_records,
        (epoch_us(p.newest_change) - epoch_us(s.watermark)) / 1000000.0 AS lag_seconds
 FROM sync_metadata s LEFT JOIN p USING (object_type)
 """
+
+_VERSIONS = f"SELECT DISTINCT object_type, id, modified_at FROM ({CHANGE_KEYS}) WHERE modified_at IS NOT NULL"
+CHANGE_VOLUME_BY_DAY_SQL = f"""
+SELECT object_type, CAST(modified_at AS DATE) AS day, count(*) AS versions, count(DISTINCT id) AS changed_ids
+FROM ({_VERSIONS}) GROUP BY 1, 2
+"""
+MOST_CHANGED_RECORDS_SQL = f"""
+WITH c AS (SELECT object_type, id, count(*) AS versions FROM ({_VERSIONS}) GROUP BY 1, 2),
+     r AS (SELECT *, row_number() OVER (PARTITION BY object_type ORDER BY versions DESC, id) AS rank FROM c)
+SELECT object_type, CAST(rank AS INTEGER) AS rank, id, versions FROM r WHERE rank <= 10
+"""
+DUPLICATE_EMAILS_SQL = f"""
+WITH e AS (SELECT DISTINCT id, {norm('email')} AS email_norm FROM ({_CURRENT_CONTACTS}))
+SELECT email_norm, list_sort(list(id)) AS ids, count(*) AS id_count
+FROM e WHERE email_norm IS NOT NULL GROUP BY email_norm HAVING count(*) > 1
+"""

@@ -51,7 +51,7 @@ CASES = [
     (sj.validate_counts, sj.VALIDATE_COUNTS_SQL, False),
     (sj.format_watermark, sj.FORMAT_WATERMARK_SQL, False),
     (sj.read_sync_state, sj.READ_SYNC_STATE_SQL, False),
-    (mj.change_volume_by_day, mj.CHANGE_VOLUME_BY_DAY_SQL, False),
+    (mj.change_volume_by_day, q.CHANGE_VOLUME_BY_DAY_SQL, False),
     (yj.count_changes, q.COUNT_CHANGES_SQL, False),
     (yj.change_precheck, q.CHANGE_PRECHECK_SQL, False),
     (mj.landing_lag, q.LANDING_LAG_SQL, False),
@@ -68,8 +68,8 @@ CASES = [
     (yj.sync_if_changed, q.SYNC_IF_CHANGED_SQL, False),
     (yj.sync_all_objects, q.SYNC_ALL_OBJECTS_SQL, False),
     (mj.sync_lag, q.SYNC_LAG_SQL, False),
-    (mj.most_changed_records, mj.MOST_CHANGED_RECORDS_SQL, False),
-    (mj.duplicate_emails, mj.DUPLICATE_EMAILS_SQL, False),
+    (mj.most_changed_records, q.MOST_CHANGED_RECORDS_SQL, False),
+    (mj.duplicate_emails, q.DUPLICATE_EMAILS_SQL, False),
     (yj.contacts_incremental_sync, q.CONTACTS_INCREMENTAL_SYNC_SQL, False),
     (yj.contacts_reconcile_sync, q.CONTACTS_RECONCILE_SYNC_SQL, False),
     (yj.contacts_reconcile_with_restore, q.CONTACTS_RECONCILE_WITH_RESTORE_SQL, False),
