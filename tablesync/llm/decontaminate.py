@@ -109,6 +109,8 @@ class Segment:
         lists = [self.positions[self.begins[t] : self.begins[t] + self.counts[t]] for t in terms]
         start = end = lists[0]
         for own in lists[1:]:
+            if not len(end):
+                break
             before = np.searchsorted(end, own) - 1
             held = (before >= 0) & (own - end[np.maximum(before, 0)] <= gap + 1)
             start, end = start[before[held]], own[held]
