@@ -116,24 +116,26 @@ def _rest(members: DataFrame, roots: DataFrame, first: DataFrame, similarity: fl
     """Pairs that share a bucket but no component yet, and that look similar.
 
     Signatures are compared in blocks of a bucket against each other, so a bucket of any size is
-    spread over tasks, and only pairs that look similar leave them.
+    spread over tasks, and only pairs that look similar leave them.  Two texts that share several
+    buckets are compared in the first one alone.
     """
-    placed = members.join(roots, members["text_hash"] == roots["node"], "left").select("bucket", "size", "text_hash", F.coalesce("root", "text_hash").alias("root"))
+    placed = members.join(roots, members["text_hash"] == roots["node"], "left").select("bucket", "band", "size", "text_hash", F.coalesce("root", "text_hash").alias("root"))
     mixed = placed.groupBy("bucket").agg(F.min("root").alias("x"), F.max("root").alias("y")).where("x <> y").select("bucket")
     blocks = F.ceil(F.col("size") / BLOCK).cast("int")
     own = placed.join(mixed, "bucket").join(first.select("text_hash", "signature"), "text_hash").withColumn("block", F.pmod(F.xxhash64("text_hash"), blocks).cast("int"))
     other = F.explode(F.sequence(F.lit(0), blocks - 1))
-    own = own.withColumn("other", other).select("bucket", F.least("block", "other").alias("i"), F.greatest("block", "other").alias("j"), "block", "text_hash", "root", "signature")
+    own = own.withColumn("other", other).select("bucket", "band", F.least("block", "other").alias("i"), F.greatest("block", "other").alias("j"), "block", "text_hash", "root", "signature")
     least = similarity - 2 * (similarity * (1 - similarity) / (BANDS * ROWS)) ** 0.5
 
     def compare(table: pa.Table) -> pa.Table:
         rows = _signature_rows(table["signature"])
         node, root, block = (table[c].to_numpy() for c in ("text_hash", "root", "block"))
-        i, j = table["i"][0].as_py(), table["j"][0].as_py()
+        i, j, band = (table[c][0].as_py() for c in ("i", "j", "band"))
         a, b, e = [], [], []
         for x in np.flatnonzero(block == i):
             others = np.flatnonzero((block == j) & (root != root[x]) & ((node > node[x]) | (i != j)))
-            same = (rows[others] == rows[x]).mean(axis=1)
+            equal = rows[others] == rows[x]
+            same = np.where(equal.reshape(-1, BANDS, ROWS).all(axis=2).argmax(axis=1) == band, equal.mean(axis=1), 0)
             near = others[same >= least]
             a.append(np.minimum(node[near], node[x]))
             b.append(np.maximum(node[near], node[x]))
@@ -155,7 +157,7 @@ def duplicate_classes(docs: DataFrame, key: str = "doc_id", text: str = "text",
     every = written(signed(texts), "signatures")
     first = every.groupBy("text_hash").agg(F.first("bands").alias("bands"), F.first("signature").alias("signature"))
     first = written(first, "distinct-signatures")
-    buckets = first.select("text_hash", F.explode("bands").alias("bucket"))
+    buckets = first.select("text_hash", F.posexplode("bands").alias("band", "bucket"))
     sizes = buckets.groupBy("bucket").agg(F.count("*").alias("size")).where("size > 1")
     members = written(buckets.join(sizes, "bucket"), "buckets")
     links = written(_similar(_estimated(_stars(members), first), texts, similarity), "links")
