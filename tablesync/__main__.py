@@ -59,6 +59,10 @@ def main(argv: list[str] | None = None) -> int:
     parser.add_argument("--seed")
     parser.add_argument("--run-time")
     parser.add_argument("--restore", action="store_true")
+    parser.add_argument("--frequency", type=int, default=10, help="runs between reconciliations")
+    parser.add_argument("--always-reconcile", action="store_true", help="on every run, also when the stored counts match")
+    parser.add_argument("--monotonic", action="store_true", help="never move a watermark back")
+    parser.add_argument("--max-delete-fraction", type=float, help="stop before a run soft-deletes a larger share of active rows")
     parser.add_argument("--min-changes", type=int, default=1)
     parser.add_argument("--years", type=int, default=1)
     parser.add_argument("--checkpoint")
@@ -68,7 +72,10 @@ def main(argv: list[str] | None = None) -> int:
     spark = build_session()
     wh = _warehouse(spark, args)
     run_ts = _run_time(args)
-    opts = SyncOptions(run_ts=run_ts, restore=args.restore)
+    opts = SyncOptions(
+        run_ts=run_ts, restore=args.restore, frequency=args.frequency, skip_if_counts_match=not args.always_reconcile,
+        monotonic=args.monotonic, max_delete_fraction=args.max_delete_fraction,
+    )
 
     if args.command in ("sync", "if-changed", "precheck"):
         from tablesync.operators.state import change_precheck, count_changes

@@ -7,9 +7,10 @@ stays inside whole-stage code generation:
 * null or empty text gives null;
 * text made only of ASCII digits is milliseconds since 1970-01-01 UTC;
 * an ISO 8601 date, optionally followed by ``T`` or a space and a time of day, with
-  ``Z`` or a ``+hh:mm`` offset, is converted to UTC;
+  ``Z`` or a ``+hh:mm``, ``+hhmm`` or ``+hh`` offset, is converted to UTC;
 * the same without a zone is taken as UTC; a date alone is midnight;
-* anything else (junk, surrounding blanks, partial dates, impossible dates) is null.
+* anything else (junk, surrounding blanks, partial dates, impossible dates) is null,
+  and so are times outside the years 1 to 9999.
 """
 
 from __future__ import annotations
@@ -23,9 +24,12 @@ _DATE = r"[0-9]{4}-[0-9]{2}-[0-9]{2}"
 _TIME = r"(?:[T ][0-9]{2}:[0-9]{2}(?::[0-9]{2}(?:\.[0-9]{1,9})?)?)?"
 _ZONE = r"(?:Z|[+-][0-9]{2}:[0-9]{2})"
 
-ISO_WITH_ZONE = f"^{_DATE}{_TIME}{_ZONE}$"
-ISO_WITHOUT_ZONE = f"^{_DATE}{_TIME}$"
-EPOCH_MILLIS = r"^[0-9]{1,15}$"
+# \z, unlike $, does not match before a final newline.
+ISO_WITH_ZONE = rf"^{_DATE}{_TIME}{_ZONE}\z"
+ISO_SHORT_ZONE = rf"^({_DATE}[T ][0-9]{{2}}:[0-9]{{2}}(?::[0-9]{{2}}(?:\.[0-9]{{1,9}})?)?[+-][0-9]{{2}})([0-9]{{2}})?\z"
+ISO_WITHOUT_ZONE = rf"^{_DATE}{_TIME}\z"
+EPOCH_MILLIS = r"^[0-9]+\z"
+LAST_MILLIS = 253_402_300_799_999
 
 
 def ntz_literal(value: dt.datetime | str) -> Column:
@@ -47,11 +51,17 @@ def to_utc_ntz(instant: Column) -> Column:
 def parse_time(text: Column | str) -> Column:
     """Parse source time text into zone-less UTC, or null when unparsable."""
     x = F.col(text) if isinstance(text, str) else text
-    return (
-        F.when(x.rlike(EPOCH_MILLIS), F.timestamp_add("MILLISECOND", x.cast("bigint"), epoch_ntz()))
-        .when(x.rlike(ISO_WITH_ZONE), to_utc_ntz(x.try_cast("timestamp")))
+    millis = x.try_cast("bigint")
+    # Spark only casts a zone that stands after seconds.
+    zoned = F.regexp_replace(x, r"([T ][0-9]{2}:[0-9]{2})([Z+-])", "$1:00$2")
+    full_zone = F.concat(F.regexp_extract(x, ISO_SHORT_ZONE, 1), F.lit(":"), F.rpad(F.regexp_extract(x, ISO_SHORT_ZONE, 2), 2, "0"))
+    parsed = (
+        F.when(x.rlike(EPOCH_MILLIS), F.when(millis <= LAST_MILLIS, F.timestamp_add("MILLISECOND", millis, epoch_ntz())))
+        .when(x.rlike(ISO_WITH_ZONE), to_utc_ntz(zoned.try_cast("timestamp")))
         .when(x.rlike(ISO_WITHOUT_ZONE), x.try_cast("timestamp_ntz"))
+        .when(x.rlike(ISO_SHORT_ZONE), to_utc_ntz(F.regexp_replace(full_zone, r"([T ][0-9]{2}:[0-9]{2})([+-])", "$1:00$2").try_cast("timestamp")))
     )
+    return F.when(parsed.between(ntz_literal("0001-01-01 00:00:00"), ntz_literal("9999-12-31 23:59:59.999999")), parsed)
 
 
 def micros_since_epoch(ts: Column) -> Column:
@@ -88,13 +98,16 @@ def watermark_text(ts: Column) -> Column:
 
 
 # DuckDB text of the same parser, for independent checks; ``{x}`` is the text column.
+_DUCKDB_CLOCK = "[T ][0-9]{{2}}:[0-9]{{2}}(:[0-9]{{2}}(\\.[0-9]{{1,9}})?)?"
 PARSE_TIME_DUCKDB = (
-    "(CASE WHEN regexp_full_match({x}, '[0-9]{{1,15}}') "
-    "THEN TIMESTAMP '1970-01-01' + to_milliseconds(TRY_CAST({x} AS BIGINT)) "
-    "WHEN regexp_full_match({x}, '[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}([T ][0-9]{{2}}:[0-9]{{2}}(:[0-9]{{2}}(\\.[0-9]{{1,9}})?)?)?(Z|[+-][0-9]{{2}}:[0-9]{{2}})') "
+    "(CASE WHEN regexp_full_match({x}, '[0-9]+') "
+    "THEN CASE WHEN TRY_CAST({x} AS BIGINT) <= 253402300799999 THEN TIMESTAMP '1970-01-01' + to_milliseconds(TRY_CAST({x} AS BIGINT)) END "
+    f"WHEN regexp_full_match({{x}}, '[0-9]{{{{4}}}}-[0-9]{{{{2}}}}-[0-9]{{{{2}}}}({_DUCKDB_CLOCK})?(Z|[+-][0-9]{{{{2}}}}:[0-9]{{{{2}}}})') "
     "THEN CAST(timezone('UTC', TRY_CAST({x} AS TIMESTAMPTZ)) AS TIMESTAMP) "
-    "WHEN regexp_full_match({x}, '[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}([T ][0-9]{{2}}:[0-9]{{2}}(:[0-9]{{2}}(\\.[0-9]{{1,9}})?)?)?') "
-    "THEN TRY_CAST({x} AS TIMESTAMP) END)"
+    f"WHEN regexp_full_match({{x}}, '[0-9]{{{{4}}}}-[0-9]{{{{2}}}}-[0-9]{{{{2}}}}({_DUCKDB_CLOCK})?') "
+    "THEN TRY_CAST({x} AS TIMESTAMP) "
+    f"WHEN regexp_full_match({{x}}, '[0-9]{{{{4}}}}-[0-9]{{{{2}}}}-[0-9]{{{{2}}}}{_DUCKDB_CLOCK}[+-][0-9]{{{{2}}}}([0-9]{{{{2}}}})?') "
+    "THEN CAST(timezone('UTC', TRY_CAST(regexp_replace(regexp_replace({x}, '([+-][0-9]{{2}})$', '\\1:00'), '([+-][0-9]{{2}})([0-9]{{2}})$', '\\1:\\2') AS TIMESTAMPTZ)) AS TIMESTAMP) END)"
 )
 
 

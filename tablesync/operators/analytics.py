@@ -115,14 +115,16 @@ def contact_company_match(contacts: DataFrame, companies: DataFrame, key: str =
 
 
 def sync_lag(changes: DataFrame, state: DataFrame, upper: Column) -> DataFrame:
-    """Per object with state: how far the watermark trails the newest landed change.
+    """Per object: how far the watermark trails the newest landed change.
+
+    Objects that were never synced have no watermark, and all their changes are pending.
 
     ``changes`` holds ``object_type, id, modified_at``.  Counts records and distinct
     ids pending at or after the watermark and before ``upper``; the lag is the time
     from the watermark to the newest such change, in seconds (null when none).
     """
     wm = state.select("object_type", "watermark")
-    pending = changes.join(F.broadcast(wm), "object_type").where(
+    pending = changes.join(F.broadcast(wm), "object_type", "left").where(
         (F.col("modified_at") < upper) & (F.col("watermark").isNull() | (F.col("modified_at") >= F.col("watermark")))
     )
     per = pending.groupBy("object_type").agg(
@@ -131,7 +133,7 @@ def sync_lag(changes: DataFrame, state: DataFrame, upper: Column) -> DataFrame:
         F.max("modified_at").alias("newest_change"),
     )
     lag = (micros_since_epoch(F.col("newest_change")) - micros_since_epoch(F.col("watermark"))) / SECONDS
-    return wm.join(per, "object_type", "left").select(
+    return wm.join(per, "object_type", "full").select(
         "object_type",
         "watermark",
         "newest_change",
@@ -174,7 +176,8 @@ def time_slices(
     children of crowded nodes (and the top windows) that are not crowded themselves.
     Empty windows are kept; windows still crowded at the smallest size overflow.
     """
-    span = int((upper - lower).total_seconds() * 1000)
+    # In whole milliseconds, rounded up; the last window is cut at ``upper`` itself.
+    span = -((lower - upper) // dt.timedelta(milliseconds=1))
     top_count = max(1, -(-span // top_ms))
     depth, length = 0, top_ms
     while length > min_ms:
@@ -200,11 +203,13 @@ def time_slices(
         )
 
     start = F.struct(a0.cast("bigint").alias("a"), b0.cast("bigint").alias("b"), F.array(node(a0, b0)).alias("path"))
-    path = F.aggregate(F.sequence(F.lit(1), F.lit(max(depth, 1))), start, descend)["path"]
+    walked = F.aggregate(F.sequence(F.lit(1), F.lit(max(depth, 1))), start, descend)
+    # Rows are counted in the smallest windows first; only those counts go up the tree.
+    smallest = with_m.groupBy(walked["a"].alias("m")).agg(F.count(F.lit(1)).alias("n_rows"))
     counted = (
-        with_m.select(F.explode(F.array_distinct(path)).alias("n"))
+        smallest.select("n_rows", F.explode(F.array_distinct(walked["path"])).alias("n"))
         .groupBy(F.col("n.a").alias("a"), F.col("n.b").alias("b"))
-        .agg(F.count(F.lit(1)).alias("rows"))
+        .agg(F.sum("n_rows").alias("rows"))
     )
     crowded = counted.where((F.col("rows") >= cap) & ((F.col("b") - F.col("a")) > min_ms))
     split = F.col("a") + F.greatest(F.lit(min_ms), F.floor((F.col("b") - F.col("a")) / 2))
@@ -222,7 +227,7 @@ def time_slices(
     base = ntz_literal(lower)
     return final.select(
         F.timestamp_add("MILLISECOND", F.col("a"), base).alias("window_start"),
-        F.timestamp_add("MILLISECOND", F.col("b"), base).alias("window_end"),
+        F.least(F.timestamp_add("MILLISECOND", F.col("b"), base), ntz_literal(upper)).alias("window_end"),
         F.coalesce("rows", F.lit(0)).cast("bigint").alias("rows"),
         (F.coalesce("rows", F.lit(0)) >= cap).alias("overflow"),
     )

@@ -41,11 +41,17 @@ def compact_properties(df: DataFrame, spec: ObjectSpec, key: str | None = "id")
     return df.select(*cols)
 
 
-def pack_payloads(records: DataFrame, size: int = BATCH_SIZE) -> DataFrame:
+def pack_payloads(records: DataFrame, size: int = BATCH_SIZE, index: str | None = None) -> DataFrame:
     """Group compacted records into payloads of at most ``size`` inputs.
 
-    Payloads are full wherever a partition still has ``size`` records left.
+    With ``index``, a column of numbers from 0, the payloads are the same however the records
+    are partitioned.  Otherwise they are full wherever a partition still has ``size`` records left.
     """
+    if index:
+        in_order = F.array_sort(F.collect_list(F.struct(F.col(index).alias("at"), "properties")), lambda a, b: (a["at"] - b["at"]).cast("int"))
+        inputs = F.transform(in_order, lambda r: F.struct(r["properties"].alias("properties")))
+        grouped = records.groupBy(F.floor(F.col(index) / size).alias("_group")).agg(inputs.alias("inputs"))
+        return grouped.select(F.to_json(F.struct("inputs")).alias("payload"), F.size("inputs").cast("int").alias("n_inputs"))
     mid = F.monotonically_increasing_id()
     part = F.shiftright(mid, 33)
     pos = F.col("_mid").bitwiseAND(F.lit((1 << 33) - 1))
@@ -62,11 +68,11 @@ def pack_payloads(records: DataFrame, size: int = BATCH_SIZE) -> DataFrame:
 
 def write_payloads(payloads: DataFrame, path: str) -> DataFrame:
     """Write payloads as JSON text, one per line; returns them read back."""
-    payloads.select("payload").write.mode("overwrite").text(path)
+    payloads.select("payload").write.text(path)
     back = payloads.sparkSession.read.text(path).withColumnRenamed("value", "payload")
     return back.select("payload", F.size(F.from_json("payload", PAYLOAD_SCHEMA).getField("inputs")).cast("int").alias("n_inputs"))
 
 
-def export_batches(records: DataFrame, path: str, size: int = BATCH_SIZE) -> DataFrame:
+def export_batches(records: DataFrame, path: str, size: int = BATCH_SIZE, index: str | None = None) -> DataFrame:
     """Compacted records packed and written as payload text; returns what was written."""
-    return write_payloads(pack_payloads(records, size), path)
+    return write_payloads(pack_payloads(records, size, index), path)

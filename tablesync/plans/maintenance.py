@@ -10,7 +10,9 @@ from __future__ import annotations
 
 import datetime as dt
 import math
+import uuid
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -94,27 +96,22 @@ def tombstone_retention(
     """Archive tombstones deleted more than ``years`` before the run, then drop them
     from the live table.  Returns ``(live table, rows archived by this run)``.
 
-    The archive batch is keyed by the live version it came from, so a rerun after a
-    stop between the two writes replaces that batch instead of archiving twice, and
-    a second run finds nothing more to move.
+    The archive is written first.  If a run stops before the second write, the next one
+    archives only what the archive lacks, whatever was committed in between.
     """
-    v = wh.current(name)
-    live = wh.read(name)
-    moved = expired_tombstones(live, run_ts, years)
-    wh.append(archive, moved, batch_key=f"{name}-v{v.version}")
-    archived = wh.read(archive)
-    batch = archived.sparkSession.read.schema(v.schema).parquet(f"{wh.root}/{archive}/batch={name}-v{v.version}")
-    kept = wh.write(name, purge_tombstones(live, run_ts, years), note="retention")
+    batch = archive_tombstones(wh, name, run_ts, archive, years)
+    kept = wh.write(name, purge_tombstones(wh.read(name), run_ts, years), note="retention")
     return kept, batch
 
 
 def archive_tombstones(wh: Warehouse, name: str, run_ts: dt.datetime, archive: str, years: int = 1) -> DataFrame:
-    """Append expired tombstones, unchanged, to the archive; returns what it gained."""
-    v = wh.current(name)
+    """Append expired tombstones that are not archived yet, unchanged; returns what the archive gained."""
     moved = expired_tombstones(wh.read(name), run_ts, years)
-    key = f"{name}-v{v.version}"
+    if wh.exists(archive):
+        moved = moved.exceptAll(wh.read(archive).select(*moved.columns))
+    key = f"{name}-v{wh.current(name).version}-{uuid.uuid4().hex[:8]}"
     wh.append(archive, moved, batch_key=key)
-    return wh.spark.read.schema(v.schema).parquet(f"{wh.root}/{archive}/batch={key}")
+    return wh.spark.read.schema(moved.schema).parquet(f"{wh.root}/{archive}/batch={key}")
 
 
 CLEANUP_SCHEMA = (
@@ -150,6 +147,46 @@ def chunk_count(ids: int, target: int = 35_000) -> int:
     return max(1, math.floor(ids / target + 0.5))
 
 
+def _stored(spark: SparkSession, path: str) -> DataFrame | None:
+    """The Parquet data at a path, or None if there is none yet."""
+    try:
+        return spark.read.parquet(path)
+    except AnalysisException as err:
+        if err.getCondition() not in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):
+            raise
+        return None
+
+
+def load_chunks(
+    source: LandedSource, spec: ObjectSpec, run_ts: dt.datetime, staging: str, chunks: int | None = None, only: list[int] | None = None
+) -> tuple[str, list[int]]:
+    """Stage a listing once and load those of its key chunks that are not loaded yet.
+
+    ``only`` names the chunks to load in this call.  All of them are written by one Spark job.
+    Returns the folder of loaded chunks and the numbers of those still missing.  Calling it
+    again after a stop, on the same staging folder, goes on with what is missing.
+    """
+    spark, listing, loaded = source.spark, f"{staging}/listing", f"{staging}/table"
+    staged = _stored(spark, listing)
+    if staged is None:
+        snap = source.snapshot_records(spec)
+        if chunks is None:
+            chunks = chunk_count(snap.select(spec.key).distinct().count())
+        chunk = F.pmod(F.xxhash64(spec.key), F.lit(chunks))
+        snap.withColumns({"chunk": chunk, "chunks": F.lit(chunks)}).repartition("chunk").write.partitionBy("chunk").parquet(listing)
+        staged = spark.read.parquet(listing)
+    have = _stored(spark, loaded)
+    done = set() if have is None else {r[0] for r in have.select("chunk").distinct().collect()}
+    left = sorted({r[0] for r in staged.select("chunk").distinct().collect()} - done)
+    now = [c for c in left if only is None or c in only]
+    if now:
+        chunks = staged.first()["chunks"]
+        rows = latest_per_key(staged.where(F.col("chunk").isin(now)).drop("chunk", "chunks"), spec.key, "modified_at", ("listed_at",))
+        rows = stamp_audit_columns(rows, spec, run_ts).withColumn("chunk", F.pmod(F.xxhash64(spec.key), F.lit(chunks)))
+        rows.repartition("chunk").write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("chunk").parquet(loaded)
+    return loaded, [c for c in left if c not in now]
+
+
 def backfill_in_chunks(
     wh: Warehouse,
     source: LandedSource,
@@ -160,29 +197,21 @@ def backfill_in_chunks(
 ) -> DataFrame:
     """Load a large listing into an empty table in separately retryable key chunks.
 
-    The listing is staged once, partitioned by ``pmod(xxhash64(id), chunks)``, so all
-    rows of an id share a chunk.  Each chunk is deduplicated and written to its own
-    directory with overwrite, so a failed chunk can be rerun alone and rerunning a
-    finished chunk changes nothing.  When all chunks are in, the table version and
-    the state row are committed.  The result equals one full first load whatever the
-    number or order of chunks.
+    All rows of an id share a chunk (``load_chunks``).  When all chunks are in, the table
+    version and the state row are committed; a rerun after that changes no file.  The result
+    equals one full first load whatever the number or order of chunks.
     """
-    snap = source.snapshot_records(spec)
-    if chunks is None:
-        chunks = chunk_count(snap.select(spec.key).distinct().count())
-    staged_path = f"{staging}/listing"
-    snap.withColumn("chunk", F.pmod(F.xxhash64(spec.key), F.lit(chunks))).write.mode("overwrite").partitionBy(
-        "chunk"
-    ).parquet(staged_path)
-    table_path = f"{staging}/table"
-    staged = wh.spark.read.parquet(staged_path)
-    for c in range(chunks):
-        part = staged.where(F.col("chunk") == c).drop("chunk")
-        rows = stamp_audit_columns(latest_per_key(part, spec.key, "modified_at", ("listed_at",)), spec, run_ts)
-        rows.write.mode("overwrite").parquet(f"{table_path}/chunk={c}")
+    table_path, _ = load_chunks(source, spec, run_ts, staging, chunks)
+    current = wh.current(spec.object_type)
+    if current and current.path == table_path:
+        return wh.read(spec.object_type)
     table_schema = spec.entity_schema
-    table = wh.spark.read.schema(table_schema).parquet(table_path).select(*spec.columns)
-    wh.register(spec.object_type, table_path, table_schema, note=f"backfill in {chunks} chunks")
+    stored = _stored(wh.spark, table_path)
+    if stored is None:
+        wh.write(spec.object_type, wh.spark.createDataFrame([], table_schema), note="backfill of an empty listing")
+    else:
+        wh.register(spec.object_type, table_path, table_schema, note="backfill in chunks")
+    table = wh.read(spec.object_type).select(*spec.columns)
     stats = table.agg(
         F.count(F.lit(1)).alias("rows"), F.count_if(is_active()).alias("active"), F.max("modified_at").alias("wm")
     ).collect()[0]

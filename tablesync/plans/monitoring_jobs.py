@@ -20,19 +20,17 @@ QUANTILES = (0.01, 0.25, 0.5, 0.75, 0.99)
 
 def feed_records(spark: SparkSession, folder: str, distinct_landings: bool = False) -> DataFrame:
     """Contact feed rows as ``object_type, id, landed_at, batch_id, modified_at``."""
-    feed = context.source(spark, folder).contact_feed()
+    f = flatten_feed(context.source(spark, folder).contact_feed(), CONTACTS)
     if distinct_landings:
-        feed = feed.dropDuplicates(["ingest_seq"])
-    f = flatten_feed(feed, CONTACTS)
+        f = f.select("ingest_seq", "id", "landed_at", "batch_id", "modified_at").dropDuplicates(["ingest_seq"])
     return f.select(F.lit("contacts").alias("object_type"), "id", "landed_at", "batch_id", "modified_at")
 
 
 def page_change_records(spark: SparkSession, folder: str, distinct_landings: bool = False) -> DataFrame:
     """Records inside valid company pages as ``object_type, id, landed_at, batch_id, modified_at``."""
-    pages = context.source(spark, folder).company_pages()
+    r = page_records(context.source(spark, folder).company_pages(), COMPANIES)
     if distinct_landings:
-        pages = pages.dropDuplicates(["page_seq"])
-    r = page_records(pages, COMPANIES)
+        r = r.select("page_seq", "position", "id", "landed_at", "batch_id", "modified_at").dropDuplicates(["page_seq", "position"])
     return r.select(F.lit("companies").alias("object_type"), "id", "landed_at", "batch_id", "modified_at")
 
 

@@ -48,17 +48,19 @@ def generate_linked_contacts(
 
 
 def sample_data_load(
-    spark: SparkSession, folder: str, num_contacts: int | None = None, num_companies: int | None = None, seed: int = 0
+    spark: SparkSession, folder: str, num_contacts: int | None = None, num_companies: int | None = None, seed: int = 0,
+    out: str | None = None,
 ) -> DataFrame:
     """Generate linked companies and contacts, export them as payloads of at most 100
-    records (companies first), and summarise requested against exported."""
+    records (companies first), and summarise requested against exported.  The payloads go to
+    the new folder ``out``, by default one under the work folder."""
     num_contacts = _rows(context.contacts(spark, folder)) if num_contacts is None else num_contacts
     num_companies = _rows(context.companies(spark, folder)) if num_companies is None else num_companies
-    out = new_work_folder(spark, "sample-load")
+    out = out or new_work_folder(spark, "sample-load")
     companies = gen.generate_companies(spark, num_companies, seed)
-    comp_payloads = export_batches(compact_properties(companies, COMPANIES, key=None), f"{out}/companies")
+    comp_payloads = export_batches(compact_properties(companies, COMPANIES, key="company_index"), f"{out}/companies", index="company_index")
     contacts = gen.generate_linked_contacts(spark, num_contacts, companies, num_companies, seed)
-    cont_payloads = export_batches(compact_properties(contacts, CONTACTS, key=None), f"{out}/contacts")
+    cont_payloads = export_batches(compact_properties(contacts, CONTACTS, key="contact_index"), f"{out}/contacts", index="contact_index")
     parts = []
     for name, requested, payloads in (
         ("companies", num_companies, comp_payloads),

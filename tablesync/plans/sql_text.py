@@ -404,12 +404,12 @@ SELECT * FROM c UNION ALL SELECT * FROM k WHERE (SELECT counts_match FROM c) IS
 SYNC_LAG_SQL = f"""
 WITH p AS (SELECT r.object_type, count(*) AS pending_records, count(DISTINCT r.id) AS pending_ids,
                   max(r.modified_at) AS newest_change
-           FROM ({CHANGE_KEYS}) r JOIN sync_metadata s ON r.object_type = s.object_type
+           FROM ({CHANGE_KEYS}) r LEFT JOIN sync_metadata s ON r.object_type = s.object_type
            WHERE r.modified_at < {UPPER} AND (s.watermark IS NULL OR r.modified_at >= s.watermark) GROUP BY 1)
-SELECT s.object_type, s.watermark, p.newest_change, coalesce(p.pending_records, 0) AS pending_records,
+SELECT object_type, s.watermark, p.newest_change, coalesce(p.pending_records, 0) AS pending_records,
        coalesce(p.pending_ids, 0) AS pending_ids,
        (epoch_us(p.newest_change) - epoch_us(s.watermark)) / 1000000.0 AS lag_seconds
-FROM sync_metadata s LEFT JOIN p USING (object_type)
+FROM sync_metadata s FULL JOIN p USING (object_type)
 """
 
 _VERSIONS = f"SELECT DISTINCT object_type, id, modified_at FROM ({CHANGE_KEYS}) WHERE modified_at IS NOT NULL"

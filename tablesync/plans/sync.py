@@ -185,6 +185,7 @@ def sync_object(
     Raises ``CountMismatch`` after saving state when a validated run's counts differ
     and ``options.fail_on_mismatch`` is set.
     """
+    wh.refresh()
     kind = run_kind or decide_run_kind(wh, spec, options)
     if kind == "initial":
         return _initial(wh, source, spec, options)

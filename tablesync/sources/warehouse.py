@@ -9,8 +9,8 @@ whole, so readers see the old or the new contents, never a mix, and a rerun is s
 
 Layout under ``root``::
 
-    _versions/entry=<id>/ append-only log: one directory per committed version, so
-                          concurrent commits to different tables never share files
+    _versions/<table>-<n>.json  append-only log: one file per committed version, created
+                          only if absent, so one of two concurrent commits fails
     <table>/v000001-<id>/ contents of one version
     <archive>/batch=<k>/  append-only tables: one idempotent directory per batch
 
@@ -23,6 +23,7 @@ from __future__ import annotations
 
 import datetime as dt
 import json
+import threading
 import uuid
 from dataclasses import dataclass
 
@@ -68,13 +69,24 @@ def _row_to_version(row) -> Version:
     )
 
 
+class ConcurrentWrite(RuntimeError):
+    """Another writer committed a version first."""
+
+
 class Warehouse:
-    """Versioned Parquet tables under one root folder, for a single writer."""
+    """Versioned Parquet tables under one root folder.
+
+    Several threads may share one object.  Of two writers that start from the same version of a
+    table, the second to commit gets ``ConcurrentWrite`` and changes nothing.
+    """
 
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root.rstrip("/")
         self._log: list[Version] | None = None
+        self._adopted: list[Version] = []
+        self._taken: set[str] = set()
+        self._lock = threading.RLock()
 
     # -- version log -------------------------------------------------------------
     @property
@@ -82,31 +94,51 @@ class Warehouse:
         return f"{self.root}/_versions"
 
     def _versions(self) -> list[Version]:
-        if self._log is None:
-            try:
-                rows = self.spark.read.schema(LOG_SCHEMA).parquet(self.log_path).select(*LOG_SCHEMA.fieldNames()).collect()
-            except AnalysisException:
-                rows = []
-            self._log = sorted((_row_to_version(r) for r in rows), key=lambda v: (v.table_name, v.version))
-        return self._log
-
-    def _commit(self, name: str, path: str, schema: T.StructType, defaults: dict, kind: str, note: str | None) -> Version:
+        with self._lock:
+            if self._log is None:
+                try:
+                    read = self.spark.read.schema(LOG_SCHEMA).json(self.log_path)
+                    rows = read.select("*", F.col("_metadata.file_name").alias("file")).collect()
+                except AnalysisException as err:
+                    if err.getCondition() != "PATH_NOT_FOUND":
+                        raise
+                    rows = []
+                # A writer that stopped while it wrote its record leaves one without a table; its number stays used.
+                self._taken = {r["file"] for r in rows}
+                self._log = sorted((_row_to_version(r) for r in rows if r["table_name"]), key=lambda v: (v.table_name, v.version))
+            return [*self._adopted, *self._log]
+
+    def _next(self, name: str) -> int:
         current = self.current(name)
-        version = Version(name, (current.version + 1) if current else 1, path, schema, defaults, kind, note)
-        record = (
-            name,
-            version.version,
-            path,
-            json.dumps(schema.jsonValue()),
-            json.dumps(defaults),
-            kind,
-            note,
-            dt.datetime.now(dt.timezone.utc).isoformat(),
-        )
-        entry = f"{self.log_path}/entry={name}-{version.version:06d}-{uuid.uuid4().hex[:8]}"
-        self.spark.createDataFrame([record], LOG_SCHEMA).coalesce(1).write.parquet(entry)
-        self._versions().append(version)
-        return version
+        number = (current.version + 1) if current else 1
+        while f"{name}-{number:06d}.json" in self._taken:
+            number += 1
+        return number
+
+    def _commit(self, name: str, path: str, schema: T.StructType, defaults: dict, kind: str, note: str | None, number: int | None = None) -> Version:
+        """Add the next version's record, which fails if another writer has added it meanwhile."""
+        with self._lock:
+            version = Version(name, number or self._next(name), path, schema, defaults, kind, note)
+            record = {
+                "table_name": name, "version": version.version, "path": path, "schema_json": json.dumps(schema.jsonValue()),
+                "defaults_json": json.dumps(defaults), "kind": kind, "note": note,
+                "committed_at": dt.datetime.now(dt.timezone.utc).isoformat(),
+            }
+            file = f"{name}-{version.version:06d}.json"
+            jvm, sc = self.spark._jvm, self.spark.sparkContext
+            target = jvm.org.apache.hadoop.fs.Path(f"{self.log_path}/{file}")
+            try:
+                out = target.getFileSystem(sc._jsc.hadoopConfiguration()).create(target, False)
+            except Exception as err:
+                if "AlreadyExists" in str(err):
+                    raise ConcurrentWrite(f"version {version.version} of {name} was committed by another writer; refresh and run again") from err
+                raise
+            out.write(bytearray(json.dumps(record).encode("utf-8")))
+            out.close()
+            self._versions()
+            self._log.append(version)
+            self._taken.add(file)
+            return version
 
     def current(self, name: str) -> Version | None:
         found = [v for v in self._versions() if v.table_name == name]
@@ -119,7 +151,9 @@ class Warehouse:
         return self.current(name) is not None
 
     def refresh(self) -> None:
-        self._log = None
+        """See what other writers have committed; a run calls this before it reads its tables."""
+        with self._lock:
+            self._log = None
 
     # -- reading -----------------------------------------------------------------
     def read(self, name: str) -> DataFrame:
@@ -156,7 +190,7 @@ class Warehouse:
         adopts them again.
         """
         v = Version(name, 0, path, schema, {}, "table", "adopted")
-        self._versions().append(v)
+        self._adopted.append(v)
         return v
 
     def register(self, name: str, path: str, schema: T.StructType, note: str | None = "registered") -> Version:
@@ -165,11 +199,10 @@ class Warehouse:
 
     def write(self, name: str, df: DataFrame, note: str | None = None) -> DataFrame:
         """Write ``df`` as the next version of ``name`` and return it read back."""
-        current = self.current(name)
-        nxt = (current.version + 1) if current else 1
+        nxt = self._next(name)
         path = f"{self.root}/{name}/v{nxt:06d}-{uuid.uuid4().hex[:8]}"
         df.write.parquet(path)
-        v = self._commit(name, path, df.schema, {}, "table", note)
+        v = self._commit(name, path, df.schema, {}, "table", note, nxt)
         return self._read_version(v)
 
     def create(self, name: str, schema: T.StructType) -> DataFrame:

@@ -3,7 +3,7 @@
 The stream reads the landing folder with the declared feed schema.  Each
 micro-batch is applied by ``foreachBatch`` as a newer-only upsert (files can land
 out of order, so an older change must never overwrite a newer stored one), then
-duplicate ids are collapsed, the table is written, and finally a progress row with
+duplicate ids are collapsed, the table and its state row are written, and finally a progress row with
 the micro-batch id is appended (one small idempotent directory per micro-batch, so
 progress never rewrites earlier rows).  The checkpoint makes a restart resume after the last
 committed micro-batch; a micro-batch that is replayed after a stop between the two
@@ -21,9 +21,12 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from tablesync.functions.timestamps import ntz_literal
 from tablesync.operators.dedup import collapse_duplicates, latest_per_key
 from tablesync.operators.joins import Measured
 from tablesync.operators.merge import upsert
+from tablesync.operators.state import OUTCOME_SCHEMA, merge_sync_state
+from tablesync.plans.maintenance import STATE_TABLE, read_state
 from tablesync.sources.landed import feed_schema, flatten_feed
 from tablesync.sources.warehouse import Warehouse
 from tablesync.spec import CONTACTS, ObjectSpec
@@ -44,6 +47,7 @@ def apply_micro_batch(
     wh: Warehouse, batch: DataFrame, batch_id: int, spec: ObjectSpec, run_ts: dt.datetime, stream: str
 ) -> bool:
     """Apply one micro-batch of landed records; returns False for a replay."""
+    wh.refresh()
     if batch_id <= last_applied(wh, stream):
         return False
     flat = flatten_feed(batch, spec).select(spec.key, *spec.value_columns, "ingest_seq")
@@ -54,6 +58,12 @@ def apply_micro_batch(
     table = wh.read(spec.object_type).select(*spec.columns)
     merged = upsert(table, changes.df, spec, run_ts, only_if_newer=True, measured_batch=changes)
     wh.write(spec.object_type, collapse_duplicates(merged, spec.key).select(*spec.columns), note=f"{stream} {batch_id}")
+    upper = F.timestamp_add("MILLISECOND", F.lit(1), ntz_literal(run_ts))
+    newest = changes.df.where(F.col("modified_at") < upper).agg(F.max("modified_at")).first()[0]
+    stored = read_state(wh).where(F.col("object_type") == spec.object_type).agg(F.max("watermark")).first()[0]
+    watermark = max((t for t in (newest, stored) if t), default=None)
+    outcome = wh.spark.createDataFrame([(spec.object_type, watermark, int(counts), None, None, None, False)], OUTCOME_SCHEMA)
+    wh.write(STATE_TABLE, merge_sync_state(read_state(wh), outcome, run_ts), note=f"{stream} {batch_id}")
     progress = wh.spark.createDataFrame(
         [(stream, batch_id, int(counts), changes.rows, run_ts)], PROGRESS_SCHEMA
     )
