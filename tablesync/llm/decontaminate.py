@@ -156,7 +156,8 @@ def find_passages(index: DataFrame, items: DataFrame, item_key: str = "item_id",
                 by_length.setdefault(k, []).append((np.lib.stride_tricks.sliding_window_view(words, k), i))
             phrases = [(k, np.concatenate([w for w, _ in own]), np.concatenate([np.full(len(w), i) for w, i in own])) for k, own in by_length.items()]
             for batch in batches:
-                for row in batch.to_pylist():
+                # One segment at a time leaves the Arrow buffers.
+                for row in (batch.slice(i, 1).to_pylist()[0] for i in range(len(batch))):
                     segment = Segment.of(row)
                     terms = segment.term(vocabulary)
                     spans = []
