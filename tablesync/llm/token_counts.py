@@ -78,7 +78,7 @@ class Trie:
 class Counter:
     """Token counts of whole batches; each distinct word is scored once while the table has room."""
 
-    def __init__(self, scores: dict[str, float], nodes: int = 1_000_000):
+    def __init__(self, scores: dict[str, float], nodes: int = 250_000):
         self.trie, self.nodes = Trie(scores), nodes
         self.clear()
 
