@@ -283,7 +283,7 @@ def test_retention_twice_moves_nothing_more(spark):
 def test_payloads_of_one_hundred(spark):
     rows = [contact(str(i), email=f"p{i}@a.test", first="P", phone=("" if i == 7 else "555")) for i in range(250)]
     df = table(spark, rows).coalesce(1)
-    out = export_batches(compact_properties(df, CONTACTS), tempfile.mkdtemp(prefix="payloads-"))
+    out = export_batches(compact_properties(df, CONTACTS), tempfile.mkdtemp(prefix="payloads-") + "/new")
     sizes = sorted((r["n_inputs"] for r in out.collect()), reverse=True)
     assert sizes == [100, 100, 50]
     bags = [i["properties"] for r in out.collect() for i in json.loads(r["payload"])["inputs"]]
