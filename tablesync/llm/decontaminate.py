@@ -17,10 +17,12 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tablesync.llm.storage import written
+from tablesync.llm.storage import map_batches, written
 from tablesync.llm.words import hash_words, split, texts_of
 
 WINDOW = 10
+#: Texts that one segment of the index covers, in bytes; a longer text has a segment alone.
+SEGMENT_BYTES = 1 << 20
 #: Test items are looked up in blocks of about this many words, which bounds what each task holds.
 BLOCK_WORDS = 500_000
 
@@ -33,7 +35,7 @@ def build_index(docs: DataFrame, key: str = "doc_id", text: str = "text") -> Dat
 
         segment = TaskContext.get().partitionId() << 32
         for batch in batches:
-            for texts in texts_of(batch.column(1)):
+            for texts in texts_of(batch.column(1), SEGMENT_BYTES):
                 words = split(texts)
                 order = np.argsort(words.hashes, kind="stable")
                 ranked = words.hashes[order]
@@ -51,7 +53,7 @@ def build_index(docs: DataFrame, key: str = "doc_id", text: str = "text") -> Dat
 
     kind = dict(docs.dtypes)[key]
     columns = f"segment long, doc_ids array<{kind}>, n_words array<long>, terms binary, counts binary, positions binary"
-    return written(docs.select(key, text).mapInArrow(index, columns), "word-index")
+    return written(map_batches(docs.select(key, text), index, columns), "word-index")
 
 
 @dataclass
@@ -188,7 +190,7 @@ def find_passages(index: DataFrame, items: DataFrame, item_key: str = "item_id",
             listed = pa.ListArray.from_arrays(pa.array(np.append(group, len(item)), pa.int32()), spans)
             return pa.RecordBatch.from_arrays([pa.array(np.full(len(group), segment)), pa.array(doc[group]), pa.array([keys[i] for i in item[group]]), listed], ["segment", "doc", "item_id", "spans"])
 
-        own = index.drop("doc_ids").mapInArrow(look_up, columns)
+        own = map_batches(index.drop("doc_ids"), look_up, columns)
         found = own if found is None else found.unionAll(own)
     return spark.createDataFrame([], columns) if found is None else found
 

@@ -21,7 +21,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tablesync.llm.storage import file_folder, new_file, open_folder
+from tablesync.llm.storage import file_folder, map_batches, new_file, open_folder
 from tablesync.llm.token_ids import encoder
 from tablesync.llm.words import texts_of
 
@@ -152,7 +152,7 @@ def write_ids(docs: DataFrame, tokenizer: str, key: str = "doc_id", text: str =
             yield pa.RecordBatch.from_pydict({"part": [TaskContext.get().partitionId()], "file": [name], "ids": [writer.ids]})
 
     ordered = docs.select(F.col(key), F.col(text)).repartitionByRange(key).sortWithinPartitions(key, F.xxhash64(text))
-    files = ordered.mapInArrow(write, "part long, file string, ids long").collect()
+    files = map_batches(ordered, write, "part long, file string, ids long").collect()
     return folder, [(f["file"], f["ids"]) for f in sorted(files, key=lambda f: f["part"])]
 
 
@@ -184,4 +184,4 @@ def read_documents(docs: DataFrame, folder: str, files: list[tuple[str, int]], k
                         first = last
 
     listed = spark.createDataFrame(rows, "file string, base long").repartition(max(1, len(rows)))
-    return listed.mapInArrow(read, f"doc_id {kind}, start long, n_tokens long, ids_crc32 long")
+    return map_batches(listed, read, f"doc_id {kind}, start long, n_tokens long, ids_crc32 long")

@@ -18,7 +18,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tablesync.llm.license_texts import NOTICES, PHRASES
-from tablesync.llm.storage import written
+from tablesync.llm.storage import map_batches, written
 from tablesync.llm.words import hash_words, split, texts_of, windows
 
 K = 3
@@ -57,7 +57,7 @@ def _words(docs: DataFrame, key: str, text: str, grams: bool) -> DataFrame:
                 yield pa.RecordBatch.from_arrays([keys.take(pa.array(doc)), pa.array(own[doc]), pa.array(gram.view(np.int64)), pa.array(at - words.bounds[doc])], ["doc_id", "text_hash", "gram", "at"])
 
     columns = "gram long, at long" if grams else "n_words long"
-    return docs.select(key, text).mapInArrow(scan, f"doc_id {dict(docs.dtypes)[key]}, text_hash long, {columns}")
+    return map_batches(docs.select(key, text), scan, f"doc_id {dict(docs.dtypes)[key]}, text_hash long, {columns}")
 
 
 def alignments(docs: DataFrame, key: str = "doc_id", text: str = "text", phrases: dict[str, str] = PHRASES, notices: list[tuple[str, str]] = NOTICES, cover: float = COVER) -> DataFrame:

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from tablesync.llm.components import components
 from tablesync.llm.dart_hash import signatures
-from tablesync.llm.storage import row_key, without, written
+from tablesync.llm.storage import map_batches, row_key, without, written
 from tablesync.llm.words import Words, mix, split, texts_of, windows
 from tablesync.operators.joins import Measured
 
@@ -59,7 +59,7 @@ def signed(texts: DataFrame) -> DataFrame:
                     pa.array([r.tobytes() for r in rows.astype(np.uint16)], pa.binary()),
                 ], columns)
 
-    return texts.mapInArrow(sign, f"doc_id {dict(texts.dtypes)['doc_id']}, text_hash long, bands array<long>, signature binary")
+    return map_batches(texts, sign, f"doc_id {dict(texts.dtypes)['doc_id']}, text_hash long, bands array<long>, signature binary")
 
 
 def _signature_rows(column: pa.Array) -> np.ndarray:
@@ -77,7 +77,7 @@ def _estimated(pairs: DataFrame, first: DataFrame) -> DataFrame:
 
     one = first.select(F.col("text_hash").alias("a"), F.col("signature").alias("s"))
     two = first.select(F.col("text_hash").alias("b"), F.col("signature").alias("t"))
-    return pairs.join(one, "a").join(two, "b").select("a", "b", "s", "t").mapInArrow(compare, "a long, b long, estimate double")
+    return map_batches(pairs.join(one, "a").join(two, "b").select("a", "b", "s", "t"), compare, "a long, b long, estimate double")
 
 
 def _similar(pairs: DataFrame, texts: DataFrame, similarity: float) -> DataFrame:
@@ -100,7 +100,7 @@ def _similar(pairs: DataFrame, texts: DataFrame, similarity: float) -> DataFrame
             yield batch.select([0, 1]).filter(pa.array(near, pa.bool_()))
 
     both = unclear.join(own.select(F.col("node").alias("a"), F.col("text").alias("s")), "a").join(own.select(F.col("node").alias("b"), F.col("text").alias("t")), "b")
-    checked = both.select("a", "b", "s", "t").mapInArrow(compare, "a long, b long")
+    checked = map_batches(both.select("a", "b", "s", "t"), compare, "a long, b long")
     return pairs.where(F.col("estimate") > similarity + 4 * error).select("a", "b").unionByName(checked)
 
 

@@ -23,7 +23,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tablesync.llm.ranks import numbered
-from tablesync.llm.storage import written
+from tablesync.llm.storage import map_batches, written
 from tablesync.llm.token_ids import encoder
 from tablesync.llm.words import texts_of
 
@@ -57,7 +57,7 @@ def cut_pieces(docs: DataFrame, tokenizer: str, key: str = "doc_id", text: str =
                 keys = batch.column(0).take(pa.array(doc + texts.first))
                 yield pa.RecordBatch.from_arrays([keys, *map(pa.array, (start, length, np.array(crc, np.int64), total[doc]))], ["doc_id", "start", "length", "ids_crc32", "doc_tokens"])
 
-    return docs.select(key, text).mapInArrow(pieces, PIECES.format(key=dict(docs.dtypes)[key]))
+    return map_batches(docs.select(key, text), pieces, PIECES.format(key=dict(docs.dtypes)[key]))
 
 
 def best_pattern(prices: np.ndarray) -> tuple[float, np.ndarray]:

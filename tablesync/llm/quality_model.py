@@ -19,6 +19,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from tablesync.llm.storage import map_batches
 from tablesync.llm.text_stats import NAMES, measures
 from tablesync.llm.words import texts_of
 
@@ -149,7 +150,7 @@ def train(docs: DataFrame, labels: DataFrame, key: str = "doc_id", text: str = "
                 yield pa.RecordBatch.from_arrays([batch.column(0).slice(own.first, len(own)), pa.array(measures(own).tolist(), pa.list_(pa.float64()))], ["good", "measures"])
 
     # Repeated keys in docs could exceed the sample's bound.
-    rows = texts.mapInArrow(measure, "good int, measures array<double>").limit(2 * sample_rows).collect()
+    rows = map_batches(texts, measure, "good int, measures array<double>").limit(2 * sample_rows).collect()
     values = np.array([r["measures"] for r in rows]).reshape(len(rows), len(NAMES))
     order = np.lexsort(values.T)
     return fit(values[order], np.array([r["good"] for r in rows], float)[order] > 0)
@@ -166,5 +167,5 @@ def scored(docs: DataFrame, model: AdditiveModel, text: str = "text", name: str
             each = [shared.value.score(measures(own)) for own in texts_of(batch.column(at))]
             yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(np.concatenate([np.zeros(0), *each]))], [*batch.schema.names, name])
 
-    return docs.mapInArrow(score, T.StructType([*docs.schema.fields, T.StructField(name, T.DoubleType())]))
+    return map_batches(docs, score, T.StructType([*docs.schema.fields, T.StructField(name, T.DoubleType())]))
 

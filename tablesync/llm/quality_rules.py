@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tablesync.llm.storage import row_key, without, written
+from tablesync.llm.storage import map_batches, row_key, without, written
 from tablesync.llm.words import SPACED_WORD, Texts, per_text, span_hashes, spans_of, split, texts_of
 
 LEAST_WORDS = 10
@@ -83,7 +83,7 @@ def measured(docs: DataFrame, key: str = "doc_id", text: str = "text", host: str
     kinds = dict(docs.dtypes)
     own = docs.select(F.monotonically_increasing_id().alias("row"), row_key(key, text, host).alias("row_key"), F.col(key), F.col(host), F.col(text))
     columns = f"row long, row_key long, doc_id {kinds[key]}, host {kinds[host]}, {', '.join(f'{c} long' for c in _COUNTS)}, lines array<struct<line: long, words: long>>"
-    return written(own.mapInArrow(scan, columns), "measured")
+    return written(map_batches(own, scan, columns), "measured")
 
 
 def boilerplate(table: DataFrame, limit: int = LINE_LIMIT) -> DataFrame:

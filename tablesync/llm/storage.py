@@ -3,13 +3,18 @@
 from __future__ import annotations
 
 import uuid
+from collections.abc import Callable, Iterator
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from tablesync.operators.joins import Measured
 from tablesync.session import new_work_folder
 
+#: Rows go to Python tasks in batches of about this size, or one by one if longer.
+BATCH_BYTES = 4 << 20
+
 
 def written(df: DataFrame, purpose: str) -> DataFrame:
     """The rows of df, computed once and kept as Parquet, so that lost executors cost no recomputation."""
@@ -18,6 +23,23 @@ def written(df: DataFrame, purpose: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def map_batches(df: DataFrame, function: Callable, columns: str | StructType) -> DataFrame:
+    """df.mapInArrow for long texts: rows are handed over by a few MB, not by the number of rows.
+
+    The limit is a setting of the session, so it holds for other Arrow exchanges in it too.
+    """
+    df.sparkSession.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", BATCH_BYTES)
+
+    def each(batches: Iterator) -> Iterator:
+        from pyarrow import default_memory_pool
+
+        yield from function(batches)
+        # The process stays for later tasks, its free memory need not.
+        default_memory_pool().release_unused()
+
+    return df.mapInArrow(each, columns)
+
+
 def row_key(key: str, text: str, *more: str) -> Column:
     """A hash that rows of documents share only if their key, text and further columns are equal."""
     return F.xxhash64(F.col(key), F.xxhash64(F.coalesce(F.col(text), F.lit(""))), *more)

@@ -17,6 +17,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
+from tablesync.llm.storage import map_batches
 from tablesync.llm.words import SPACED_WORD, WordTable, bits_for, split, texts_of
 
 WORD_START = "▁"
@@ -124,4 +125,4 @@ def count_tokens(docs: DataFrame, scores: dict[str, float], key: str = "doc_id",
                 words, tokens = own.count(texts)
                 yield pa.RecordBatch.from_arrays([batch.column(0).slice(texts.first, len(texts)), pa.array(words), pa.array(tokens)], ["doc_id", "n_words", "n_tokens"])
 
-    return docs.select(key, text).mapInArrow(count, f"doc_id {dict(docs.dtypes)[key]}, n_words long, n_tokens long")
+    return map_batches(docs.select(key, text), count, f"doc_id {dict(docs.dtypes)[key]}, n_words long, n_tokens long")

@@ -19,7 +19,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tablesync.llm.storage import file_folder, new_file, open_folder
+from tablesync.llm.storage import file_folder, map_batches, new_file, open_folder
 
 FILE_BYTES = 256 << 20
 READ_BYTES = 1 << 16
@@ -174,7 +174,7 @@ def write_archives(pages: DataFrame, key: str = "page_id", url: str = "url", htm
         yield pa.RecordBatch.from_pydict({"file": pa.array(names, pa.string())})
 
     placed = own.join(firsts, "digest", "left").select("number", "key", "url", "html", F.col("first.number").alias("first"), F.col("first.key").alias("first_key"))
-    return folder, [r["file"] for r in placed.mapInArrow(write, "file string").collect()]
+    return folder, [r["file"] for r in map_batches(placed, write, "file string").collect()]
 
 
 def read_archives(spark: SparkSession, folder: str, names: list[str], key_type: str = "bigint") -> DataFrame:
@@ -202,5 +202,5 @@ def read_archives(spark: SparkSession, folder: str, names: list[str], key_type:
                     yield batch_of(rows)
 
     listed = spark.createDataFrame([(n,) for n in names], "file string").repartition(max(1, len(names)))
-    found = listed.mapInArrow(read, "page_id string, payload_bytes long, payload_digest string, record_type string, refers_to string")
+    found = map_batches(listed, read, "page_id string, payload_bytes long, payload_digest string, record_type string, refers_to string")
     return found.withColumns({"page_id": F.col("page_id").cast(key_type), "refers_to": F.col("refers_to").cast(key_type)})

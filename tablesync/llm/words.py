@@ -14,7 +14,7 @@ import numpy as np
 import pyarrow as pa
 
 #: Texts are processed in groups of about this many bytes; a longer text forms a group alone.
-GROUP_BYTES = 1 << 20
+GROUP_BYTES = 1 << 18
 
 _BASE = 0x9E3779B97F4A7C15
 _INVERSE = pow(_BASE, -1, 1 << 64)
@@ -52,7 +52,7 @@ def _power(base: int, n: int) -> np.ndarray:
         have = np.full(size, base, np.uint64)
         have[0] = 1
         have = np.cumprod(have, dtype=np.uint64)
-        if size <= 4 * GROUP_BYTES:
+        if size <= 8 * GROUP_BYTES:
             _powers[base] = have
     return have[:n]
 
