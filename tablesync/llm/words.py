@@ -177,7 +177,7 @@ def per_text(mask: np.ndarray, bounds: np.ndarray) -> np.ndarray:
 class WordTable:
     """A hash table from word hashes to slots, worked on by whole arrays; callers keep values by slot."""
 
-    def __init__(self, bits: int = 22):
+    def __init__(self, bits: int = 20):
         self.keys = np.zeros(1 << bits, np.uint64)
         self.size = 0
 
@@ -213,4 +213,4 @@ class WordTable:
 
 def bits_for(words: int) -> int:
     """Size of a table, as a power of two, that takes so many words and more."""
-    return max(22, int(4 * words).bit_length())
+    return max(20, int(4 * words).bit_length())
