@@ -24,7 +24,7 @@ BROADCAST_BYTES_CONF = "spark.tablesync.broadcastBytes"
 # Bytes budgeted per value when estimating a broadcast side (with hash-table overhead).
 _FIXED = {T.BooleanType: 8, T.IntegerType: 8, T.LongType: 8, T.DoubleType: 8, T.DateType: 8,
           T.TimestampType: 8, T.TimestampNTZType: 8}
-_TEXT_BYTES = 64
+_TEXT_BYTES = 256  # text columns hold at most 255 characters
 _ROW_OVERHEAD = 48
 
 

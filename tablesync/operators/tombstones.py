@@ -57,7 +57,7 @@ def _flag(df: DataFrame, hit: Column, run_ts: dt.datetime) -> DataFrame:
     return df.select(*cols)
 
 
-def _mark(df: DataFrame, keys: Measured, key: str, max_broadcast_rows: int) -> DataFrame:
+def _mark(df: DataFrame, keys: Measured, key: str, max_broadcast_rows: int | None) -> DataFrame:
     """``df`` with ``_hit`` true for rows whose key is in ``keys``."""
     marked = keys.df.select(key, F.lit(True).alias("_hit"))
     if keys.small(max_broadcast_rows):
@@ -77,26 +77,36 @@ def soft_delete(
     return _flag(marked, F.col("_hit").isNotNull(), run_ts).select(*cols)
 
 
-def soft_delete_not_in(df: DataFrame, source_keys: DataFrame, run_ts: dt.datetime, key: str = "id") -> DataFrame:
+def _counted(keys: DataFrame) -> Measured:
+    """A key set with its rows counted but nothing persisted: reading keys twice is cheap."""
+    return Measured(keys, keys.count())
+
+
+def soft_delete_not_in(
+    df: DataFrame, source_keys: DataFrame, run_ts: dt.datetime, key: str = "id", max_broadcast_rows: int | None = None
+) -> DataFrame:
     """Flag every row whose key is absent from the source, restamping old tombstones.
 
-    Written as an outer join to the distinct source keys, not SQL ``NOT IN``, which
-    matches nothing as soon as the key list holds a null.
+    Written as an anti join to the source keys, not SQL ``NOT IN``, which matches nothing
+    as soon as the key list holds a null.  Rows without a key are absent too.  Only keys
+    are shuffled to find the absent ones; the table itself meets them in a broadcast when
+    their count allows.
     """
     cols = df.columns
-    listed = source_keys.select(key).distinct().withColumn("_listed", F.lit(True))
-    joined = df.join(listed, key, "left")
-    return _flag(joined, F.col("_listed").isNull(), run_ts).select(*cols)
+    absent = df.select(key).where(F.col(key).isNotNull()).distinct().join(source_keys.select(key), key, "left_anti")
+    marked = _mark(df, _counted(absent), key, max_broadcast_rows)
+    return _flag(marked, F.col("_hit").isNotNull() | F.col(key).isNull(), run_ts).select(*cols)
 
 
-def restore_deleted(df: DataFrame, source_keys: DataFrame, key: str = "id") -> DataFrame:
+def restore_deleted(
+    df: DataFrame, source_keys: DataFrame, key: str = "id", max_broadcast_rows: int | None = None
+) -> DataFrame:
     """Undelete tombstones whose key is alive at the source: clear flag and time."""
-    cols = df.columns
-    listed = source_keys.select(key).distinct().withColumn("_listed", F.lit(True))
-    joined = df.join(listed, key, "left")
-    back = F.col("is_deleted").eqNullSafe(True) & F.col("_listed").isNotNull()
+    alive = deleted_rows(df).select(key).distinct().join(source_keys.select(key), key, "left_semi")
+    joined = _mark(df, _counted(alive), key, max_broadcast_rows)
+    back = F.col("is_deleted").eqNullSafe(True) & F.col("_hit").isNotNull()
     out = []
-    for c in cols:
+    for c in df.columns:
         if c == "is_deleted":
             out.append(F.when(back, F.lit(False)).otherwise(F.col(c)).alias(c))
         elif c == "deleted_at":

@@ -35,7 +35,7 @@ def ingest_contact_feed(feed: DataFrame, spec: ObjectSpec = CONTACTS) -> tuple[D
     their landing columns; quarantined records with ``reasons``; and per landing batch
     the number of records whose modified time is null or unparsable.
     """
-    flat = flatten_feed(feed.dropDuplicates(["ingest_seq"]), spec).withColumn("reasons", _record_problems(spec))
+    flat = flatten_feed(feed, spec).dropDuplicates(["ingest_seq"]).withColumn("reasons", _record_problems(spec))
     cols = ["ingest_seq", spec.key, "batch_id", "landed_at", *spec.value_columns]
     good = flat.where(F.size("reasons") == 0).select(*cols)
     bad = flat.where(F.size("reasons") > 0).select(*cols, "reasons")
@@ -49,12 +49,9 @@ def ingest_company_pages(pages: DataFrame, spec: ObjectSpec = COMPANIES) -> tupl
     Returns ``(good, bad_records, bad_pages)``; bad pages keep their raw body and a
     reason, bad records their values and reasons.
     """
-    distinct = pages.dropDuplicates(["page_seq"])
-    parsed = parse_pages(distinct, spec)
-    bad_pages = (
-        parsed.where(F.col("results").isNull())
-        .join(distinct.select("page_seq", "body"), "page_seq")
-        .select("page_seq", "batch_id", "landed_at", "body", F.lit("not a JSON object with a results array").alias("reason"))
+    parsed = parse_pages(pages, spec, keep_bad=True).dropDuplicates(["page_seq"])
+    bad_pages = parsed.where(F.col("results").isNull()).select(
+        "page_seq", "batch_id", "landed_at", "body", F.lit("not a JSON object with a results array").alias("reason")
     )
     records = explode_pages(parsed, spec).withColumn("reasons", _record_problems(spec))
     cols = ["page_seq", "position", "batch_id", "landed_at", "page_total", spec.key, *spec.value_columns]

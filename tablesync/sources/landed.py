@@ -104,21 +104,24 @@ def flatten_snapshot(snapshot: DataFrame, spec: ObjectSpec) -> DataFrame:
     )
 
 
-def parse_pages(pages: DataFrame, spec: ObjectSpec = COMPANIES) -> DataFrame:
+def parse_pages(pages: DataFrame, spec: ObjectSpec = COMPANIES, keep_bad: bool = False) -> DataFrame:
     """Parse raw page bodies with the declared page schema.
 
     One row per page: page_seq, batch_id, landed_at, page_total, results (null when
-    the body is not a JSON object with a results array).
+    the body is not a JSON object with a results array).  With ``keep_bad`` such pages
+    keep their raw ``body``, which is null for all others.
     """
-    body = F.from_json(F.col("body"), page_body_schema(spec))
+    page = F.from_json(F.col("body"), page_body_schema(spec))
+    raw = [F.when(F.col("page.results").isNull(), F.col("body")).alias("body")] if keep_bad else []
     return pages.select(
-        "page_seq", "batch_id", "landed_at", body.alias("page")
+        "page_seq", "batch_id", "landed_at", page.alias("page"), *(["body"] if keep_bad else [])
     ).select(
         "page_seq",
         "batch_id",
         "landed_at",
         F.col("page.total").alias("page_total"),
         F.col("page.results").alias("results"),
+        *raw,
     )
 
 

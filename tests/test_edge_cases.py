@@ -19,6 +19,7 @@ from tablesync.operators.export import compact_properties, export_batches
 from tablesync.operators.merge import upsert
 from tablesync.operators.state import advance_counter, count_changes, reconcile_decision
 from tablesync.plans.sync import CountMismatch, SyncOptions, sync_all, sync_object
+from tablesync.sources.ingest import ingest_company_pages
 from tablesync.sources.warehouse import Warehouse
 from tablesync.spec import CONTACTS, STATE_SCHEMA
 
@@ -255,6 +256,29 @@ def test_sync_all_stops_after_first_mismatch(spark):
     assert len(reports) == 1 and reports[0]["counts_match"] is False
 
 
+@pytest.mark.parametrize("max_rows", [0, 1000])
+def test_source_keys_with_nulls_delete_and_restore(spark, max_rows):
+    """Null keys in the source listing match nothing; old tombstones are restamped; live ones return."""
+    df = table(spark, [contact("1"), contact("2"), contact("2", deleted=True, deleted_at=T1), contact("3", deleted=True, deleted_at=T1)])
+    source = spark.createDataFrame([("1",), (None,), ("1",)], "id string")
+    gone = [(r["id"], r["is_deleted"], r["deleted_at"]) for r in tb.soft_delete_not_in(df, source, RUN, max_broadcast_rows=max_rows).collect()]
+    assert sorted(gone) == [("1", False, None), ("2", True, RUN), ("2", True, RUN), ("3", True, RUN)]
+    source = spark.createDataFrame([("2",), (None,), ("2",)], "id string")
+    back = [(r["id"], r["is_deleted"], r["deleted_at"]) for r in tb.restore_deleted(df, source, max_broadcast_rows=max_rows).collect()]
+    assert sorted(back, key=str) == [("1", False, None), ("2", False, None), ("2", False, None), ("3", True, T1)]
+
+
+def test_repeated_pages_count_once_and_bad_ones_keep_their_body(spark):
+    record = {"id": "7", "properties": {"name": "Made-up Ltd", "unused": "x"}}
+    good, bad = json.dumps({"total": 2, "results": [record, {"id": " ", "properties": {}}]}), "{broken"  # made up for the test
+    pages = spark.createDataFrame([(1, 1, T1, good), (1, 1, T1, good), (2, 1, T1, bad), (2, 1, T1, bad), (3, 1, T1, None)],
+                                  "page_seq bigint, batch_id bigint, landed_at timestamp, body string")
+    records, bad_records, bad_pages = ingest_company_pages(pages)
+    assert [(r["page_seq"], r["position"], r["id"], r["name"]) for r in records.collect()] == [(1, 0, "7", "Made-up Ltd")]
+    assert [(r["position"], r["reasons"]) for r in bad_records.collect()] == [(1, ["blank id"])]
+    assert sorted((r["page_seq"], r["body"]) for r in bad_pages.collect()) == [(2, bad), (3, None)]
+
+
 def test_null_flag_views(spark):
     df = table(spark, [contact("1", deleted=None), contact("2", deleted=False), contact("3", deleted=True)])
     assert sorted(r["id"] for r in tb.active_rows(df).collect()) == ["1", "2"]
