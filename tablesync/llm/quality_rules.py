@@ -1,9 +1,8 @@
 """Rules that reject noisy documents and those that are little but lines seen all over a host.
 
 A line is boilerplate if it stands in more documents of one host than a limit allows.
-Copies of one document share all their lines, which says nothing about the lines, so copies
-are told by the rest of their lines and count once: for each line, a document is known by the
-least hash among its other lines.  Lines longer than a passage's length are content.
+Copies of one document share their lines, which says nothing about the lines, so documents of
+one class of near duplicates count once.  Lines longer than a passage's length are content.
 Boilerplate is taken out, and a document with hardly a word left is rejected.
 """
 
@@ -16,8 +15,10 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tablesync.llm.near_dups import duplicate_classes
 from tablesync.llm.storage import map_batches, row_key, without, written
 from tablesync.llm.words import SPACED_WORD, Texts, per_text, span_hashes, spans_of, split, texts_of
+from tablesync.operators.joins import Measured
 
 LEAST_WORDS = 10
 MOST_REPEATED = 20
@@ -73,26 +74,35 @@ def measured(docs: DataFrame, key: str = "doc_id", text: str = "text", host: str
 
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for texts in texts_of(batch.column(4)):
+            for texts in texts_of(batch.column(5)):
                 counts, owner, line, held = measure(texts)
                 ends = np.searchsorted(owner, np.arange(len(texts) + 1)).astype(np.int32)
                 lines = pa.StructArray.from_arrays([pa.array(line.view(np.int64)), pa.array(held)], ["line", "words"])
-                own = [batch.column(i).slice(texts.first, len(texts)) for i in range(4)]
-                yield pa.RecordBatch.from_arrays([*own, *(pa.array(c.astype(np.int64)) for c in counts), pa.ListArray.from_arrays(pa.array(ends), lines)], ["row", "row_key", "doc_id", "host", *_COUNTS, "lines"])
+                own = [batch.column(i).slice(texts.first, len(texts)) for i in range(5)]
+                yield pa.RecordBatch.from_arrays([*own, *(pa.array(c.astype(np.int64)) for c in counts), pa.ListArray.from_arrays(pa.array(ends), lines)], ["row", "row_key", "text_hash", "doc_id", "host", *_COUNTS, "lines"])
 
     kinds = dict(docs.dtypes)
-    own = docs.select(F.monotonically_increasing_id().alias("row"), row_key(key, text, host).alias("row_key"), F.col(key), F.col(host), F.col(text))
-    columns = f"row long, row_key long, doc_id {kinds[key]}, host {kinds[host]}, {', '.join(f'{c} long' for c in _COUNTS)}, lines array<struct<line: long, words: long>>"
+    own = docs.select(F.monotonically_increasing_id().alias("row"), row_key(key, text, host).alias("row_key"), F.xxhash64(F.coalesce(F.col(text), F.lit(""))).alias("text_hash"), F.col(key), F.col(host), F.col(text))
+    columns = f"row long, row_key long, text_hash long, doc_id {kinds[key]}, host {kinds[host]}, {', '.join(f'{c} long' for c in _COUNTS)}, lines array<struct<line: long, words: long>>"
     return written(map_batches(own, scan, columns), "measured")
 
 
-def boilerplate(table: DataFrame, limit: int = LINE_LIMIT) -> DataFrame:
-    """The lines, by host, that stand in more documents than the limit, where copies count once."""
-    least = F.array_sort(F.transform("lines", lambda x: x["line"]))
-    lines = table.select("host", F.get(least, F.lit(0)).alias("least"), F.get(least, F.lit(1)).alias("second"), F.explode("lines").alias("l"))
-    other = F.when(F.col("l.line") == F.col("least"), F.col("second")).otherwise(F.col("least"))
-    each = lines.where(F.col("l.words") <= LINE_WORDS).select("host", "l.line", other.alias("other")).groupBy("host", "line", "other").agg(F.count("*").alias("n"))
-    return each.groupBy("host", "line").agg(F.count("*").alias("documents"), F.sum("n").alias("rows")).where((F.col("documents") > limit) & (2 * F.col("documents") > F.col("rows"))).select("host", "line")
+def boilerplate(table: DataFrame, docs: DataFrame, key: str = "doc_id", text: str = "text", limit: int = LINE_LIMIT) -> DataFrame:
+    """The lines, by host, that stand in more documents than the limit, where near duplicates count once.
+
+    table has the measures of docs.  Only lines in more rows than the limit can be boilerplate,
+    so classes are looked up for these alone.
+    """
+    lines = table.select("host", "text_hash", F.explode("lines").alias("l")).where(F.col("l.words") <= LINE_WORDS).select("host", "text_hash", "l.line")
+    often = written(lines.groupBy("host", "line").count().where(F.col("count") > limit).select(F.col("host").alias("h"), F.col("line").alias("o")), "frequent-lines")
+    rows = often.count()
+    if not rows:
+        return often.select(F.col("h").alias("host"), F.col("o").alias("line"))
+    same = (F.col("line") == F.col("o")) & F.col("host").eqNullSafe(F.col("h"))
+    placed = lines.join(Measured(often, rows).side(), same).select("host", "line", "text_hash").distinct()
+    classes = duplicate_classes(docs, key, text).select("text_hash", "class_hash").distinct()
+    each = placed.join(classes, "text_hash").select("host", "line", "class_hash").distinct()
+    return each.groupBy("host", "line").count().where(F.col("count") > limit).select("host", "line")
 
 
 def judged(docs: DataFrame, key: str = "doc_id", text: str = "text", host: str = "source", limit: int = LINE_LIMIT) -> DataFrame:
@@ -101,7 +111,7 @@ def judged(docs: DataFrame, key: str = "doc_id", text: str = "text", host: str =
     Null and empty texts have no words and are rejected.  Rows without a host form one host.
     """
     table = measured(docs, key, text, host)
-    common = written(boilerplate(table, limit), "boilerplate")
+    common = written(boilerplate(table, docs, key, text, limit), "boilerplate")
     lines = table.select("row", "host", F.explode("lines").alias("l")).select("row", "host", "l.line", "l.words").alias("x")
     same = (F.col("x.line") == F.col("c.line")) & F.col("x.host").eqNullSafe(F.col("c.host"))
     removed = lines.join(common.alias("c"), same).groupBy("row").agg(F.sum("words").alias("removed"))

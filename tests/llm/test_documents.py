@@ -188,6 +188,15 @@ def test_rule_counts_and_boilerplate(spark, odd_docs, odd_rows, no_docs):
     assert quality_rules.judged(no_docs).count() == 0 and quality_rules.passing(no_docs).count() == 0
 
 
+def test_every_template_line_of_a_page_is_boilerplate(spark):
+    rng = random.Random(12)
+    template = [prose(rng, 8) for _ in range(5)]
+    rows = [(i, "\n".join([*template[:3], prose(rng, 9), *template[3:]]), "en", "h", 1) for i in range(120)]
+    rows += [(200 + i, "\n".join(template[:2] * 2), "en", "h", 1) for i in range(150)]
+    found = quality_rules.judged(spark.createDataFrame(rows, DOCS)).collect()
+    assert {(r.doc_id < 200, r.n_boilerplate_words) for r in found} == {(True, 40), (False, 32)}
+
+
 @pytest.mark.parametrize("weighted", [False, True])
 def test_signatures_agree_as_often_as_sets_are_similar(weighted):
     rng = np.random.default_rng(1)
