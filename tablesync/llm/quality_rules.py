@@ -2,7 +2,7 @@
 
 A line is boilerplate if it stands in more documents of one host than a limit allows.
 Copies of one document share their lines, which says nothing about the lines, so documents of
-one class of near duplicates count once.  Lines longer than a passage's length are content.
+one class of near duplicates count once.
 Boilerplate is taken out, and a document with hardly a word left is rejected.
 """
 
@@ -27,8 +27,6 @@ REPEAT_WINDOW = 5
 LINE_LIMIT = 50
 #: With fewer words left after its boilerplate is taken out, a document is rejected.
 LEAST_LEFT = 5
-#: Longer lines are never boilerplate.
-LINE_WORDS = 50
 
 _SYMBOL = np.zeros(256, bool)
 _SYMBOL[list(b"#*$%&|<>")] = True
@@ -93,7 +91,7 @@ def boilerplate(table: DataFrame, docs: DataFrame, key: str = "doc_id", text: st
     table has the measures of docs.  Only lines in more rows than the limit can be boilerplate,
     so classes are looked up for these alone.
     """
-    lines = table.select("host", "text_hash", F.explode("lines").alias("l")).where(F.col("l.words") <= LINE_WORDS).select("host", "text_hash", "l.line")
+    lines = table.select("host", "text_hash", F.explode("lines.line").alias("line"))
     often = written(lines.groupBy("host", "line").count().where(F.col("count") > limit).select(F.col("host").alias("h"), F.col("line").alias("o")), "frequent-lines")
     rows = often.count()
     if not rows:

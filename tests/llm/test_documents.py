@@ -197,6 +197,15 @@ def test_every_template_line_of_a_page_is_boilerplate(spark):
     assert {(r.doc_id < 200, r.n_boilerplate_words) for r in found} == {(True, 40), (False, 32)}
 
 
+def test_lines_of_any_length_are_boilerplate(spark):
+    rng = random.Random(13)
+    notice, menu = prose(rng, 70), prose(rng, 4)
+    rows = [(i, f"{prose(rng, 90)}\n{notice}", "en", "h", 1) for i in range(60)]
+    rows += [(100 + i, "\n".join(f"{menu}\n{prose(rng, 20)}" for _ in range(13)), "en", "h", 1) for i in range(60)]
+    found = quality_rules.judged(spark.createDataFrame(rows, DOCS)).collect()
+    assert {(r.doc_id < 100, r.n_boilerplate_words, r.kept) for r in found} == {(True, 70, True), (False, 52, True)}
+
+
 @pytest.mark.parametrize("weighted", [False, True])
 def test_signatures_agree_as_often_as_sets_are_similar(weighted):
     rng = np.random.default_rng(1)
