@@ -23,8 +23,8 @@ def good_quality(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame
 
 
 def pass_rules(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Documents that the quality rules keep."""
-    return quality_rules.passing(docs)
+    """Documents that the quality rules keep, without the lines that many documents of their host share."""
+    return quality_rules.cleaned(docs)
 
 
 def one_of_each(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

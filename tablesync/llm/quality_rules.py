@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from tablesync.llm.near_dups import duplicate_classes
 from tablesync.llm.storage import map_batches, row_key, without, written
-from tablesync.llm.words import SPACED_WORD, Texts, per_text, span_hashes, spans_of, split, texts_of
+from tablesync.llm.words import SPACED_WORD, Texts, Words, per_text, span_hashes, spans_of, split, texts_of
 from tablesync.operators.joins import Measured
 
 LEAST_WORDS = 10
@@ -38,6 +38,14 @@ def _grouped(values: np.ndarray, owner: np.ndarray) -> np.ndarray:
     return values + (owner.astype(np.uint64) + np.uint64(1)) * np.uint64(0xD1B54A32D192ED03)
 
 
+def _lines(texts: Texts, words: Words) -> tuple[np.ndarray, ...]:
+    """Of each line with words: its first and last byte, its first and last word, and its text."""
+    start, end = texts.runs(texts.data != 10)
+    first, last = np.searchsorted(words.starts, start), np.searchsorted(words.starts, end)
+    some = last > first
+    return start[some], end[some], first[some], last[some], texts.owner(start[some])
+
+
 def measure(texts: Texts) -> tuple[list[np.ndarray], np.ndarray, np.ndarray, np.ndarray]:
     """The counts of each text, and of its distinct lines: the text, the normalised line's hash, and words in all its places."""
     data, n = texts.data, len(texts)
@@ -47,11 +55,7 @@ def measure(texts: Texts) -> tuple[list[np.ndarray], np.ndarray, np.ndarray, np.
     _, inverse, times = np.unique(_grouped(window, np.searchsorted(words.bounds, at, "right") - 1), return_inverse=True, return_counts=True)
     repeated = spans_of(at[times[inverse] > 1], REPEAT_WINDOW, int(words.bounds[-1]))
 
-    start, end = texts.runs(data != 10)
-    first, last = np.searchsorted(words.starts, start), np.searchsorted(words.starts, end)
-    some = last > first
-    start, end, first, last = start[some], end[some], first[some], last[some]
-    owner = texts.owner(start)
+    start, end, first, last, owner = _lines(texts, words)
     _, earliest = np.unique(_grouped(texts.hashes(start, end), owner), return_index=True)
     again = np.ones(len(start), bool)
     again[earliest] = False
@@ -67,6 +71,24 @@ def measure(texts: Texts) -> tuple[list[np.ndarray], np.ndarray, np.ndarray, np.
     return counts, owner[one][order], line[one][order], held[order]
 
 
+def take_out(texts: Texts, lines: np.ndarray, of: np.ndarray) -> pa.Array:
+    """The texts without some lines, which are given by their normalised hashes and the text of each."""
+    words = split(texts, SPACED_WORD)
+    start, end, first, last, owner = _lines(texts, words)
+    gone = np.isin(_grouped(span_hashes(words.hashes, first, last), owner), _grouped(lines, of))
+    start, end, bound = start[gone], end[gone], texts.bounds[owner[gone] + 1]
+    # A line goes with the line break after it, and the last line of a text with the one before.
+    stays = ~spans_of(start, np.minimum(end + 1, bound) - start, len(texts.data))
+    held = np.flatnonzero(stays)
+    final = owner[gone][end == bound]
+    before = np.searchsorted(held, texts.bounds[final + 1]) - 1
+    some = before >= 0
+    before = held[before[some]]
+    stays[before[before >= texts.bounds[final[some]]]] = False
+    bounds = np.concatenate([[0], np.cumsum(stays)])[texts.bounds].astype(np.int32)
+    return pa.StringArray.from_buffers(len(texts), pa.py_buffer(bounds), pa.py_buffer(texts.data[stays]))
+
+
 def measured(docs: DataFrame, key: str = "doc_id", text: str = "text", host: str = "source") -> DataFrame:
     """A written table with one row per document: its counts and its distinct lines."""
 
@@ -103,22 +125,46 @@ def boilerplate(table: DataFrame, docs: DataFrame, key: str = "doc_id", text: st
     return each.groupBy("host", "line").count().where(F.col("count") > limit).select("host", "line")
 
 
-def judged(docs: DataFrame, key: str = "doc_id", text: str = "text", host: str = "source", limit: int = LINE_LIMIT) -> DataFrame:
-    """One row per document with its counts, whether the plain rules reject it, and whether it is kept.
-
-    Null and empty texts have no words and are rejected.  Rows without a host form one host.
-    """
+def _verdicts(docs: DataFrame, key: str, text: str, host: str, limit: int) -> DataFrame:
+    """What judged returns, and the boilerplate lines of each document."""
     table = measured(docs, key, text, host)
     common = written(boilerplate(table, docs, key, text, limit), "boilerplate")
     lines = table.select("row", "host", F.explode("lines").alias("l")).select("row", "host", "l.line", "l.words").alias("x")
     same = (F.col("x.line") == F.col("c.line")) & F.col("x.host").eqNullSafe(F.col("c.host"))
-    removed = lines.join(common.alias("c"), same).groupBy("row").agg(F.sum("words").alias("removed"))
+    removed = lines.join(common.alias("c"), same).groupBy("row").agg(F.sum("words").alias("removed"), F.collect_list("x.line").alias("removed_lines"))
     failed = (F.col("n_words") < LEAST_WORDS) | (100 * F.col("n_repeat_words") > MOST_REPEATED * F.col("n_words"))
     left = F.col("n_words") - F.coalesce("removed", F.lit(0))
-    return table.join(removed, "row", "left").select("doc_id", *_COUNTS, failed.alias("base_failed"), (~failed & (left >= LEAST_LEFT)).alias("kept"), F.coalesce("removed", F.lit(0)).alias("n_boilerplate_words"), "row_key")
+    return table.join(removed, "row", "left").select("doc_id", *_COUNTS, failed.alias("base_failed"), (~failed & (left >= LEAST_LEFT)).alias("kept"), F.coalesce("removed", F.lit(0)).alias("n_boilerplate_words"), "row_key", "removed_lines")
+
 
+def judged(docs: DataFrame, key: str = "doc_id", text: str = "text", host: str = "source", limit: int = LINE_LIMIT) -> DataFrame:
+    """One row per document with its counts, whether the plain rules reject it, and whether it is kept.
 
-def passing(docs: DataFrame, key: str = "doc_id", text: str = "text", host: str = "source") -> DataFrame:
-    """docs without the rows that the rules reject."""
-    rejected = judged(docs, key, text, host).where("not kept").select(F.col("row_key").alias("rejected"))
-    return without(docs, rejected, row_key(key, text, host))
+    Null and empty texts have no words and are rejected.  Rows without a host form one host.
+    """
+    return _verdicts(docs, key, text, host, limit).drop("removed_lines")
+
+
+def cleaned(docs: DataFrame, key: str = "doc_id", text: str = "text", host: str = "source", limit: int = LINE_LIMIT) -> DataFrame:
+    """The documents that the rules keep, with boilerplate taken out of their texts; other columns stay as they are."""
+    verdicts = _verdicts(docs, key, text, host, limit).where("not kept or removed_lines is not null")
+    verdicts = written(verdicts.select("row_key", "kept", "removed_lines"), "verdicts")
+    own = row_key(key, text, host)
+    kept = without(docs, verdicts.where("not kept").select(F.col("row_key").alias("rejected")), own)
+    # Repeated rows of a document have the same lines.
+    changed = verdicts.where("kept").select(F.col("row_key").alias("_changed"), F.col("removed_lines").alias("_lines")).dropDuplicates(["_changed"])
+    changed = written(changed, "changed")
+    at = docs.columns.index(text)
+
+    def edit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            lists, parts = batch.column(len(batch.columns) - 1), [pa.array([], pa.string())]
+            for texts in texts_of(batch.column(at)):
+                own = lists.slice(texts.first, len(texts))
+                lines = own.flatten().to_numpy(zero_copy_only=False).astype(np.int64).view(np.uint64)
+                parts.append(take_out(texts, lines, np.repeat(np.arange(len(texts)), own.value_lengths().fill_null(0).to_numpy(zero_copy_only=False))))
+            columns = batch.columns[:-1]
+            columns[at] = pa.concat_arrays(parts)
+            yield pa.RecordBatch.from_arrays(columns, batch.schema.names[:-1])
+
+    return map_batches(kept.join(changed, own == F.col("_changed"), "left").select(*docs.columns, "_lines"), edit, docs.schema)

@@ -185,7 +185,7 @@ def test_rule_counts_and_boilerplate(spark, odd_docs, odd_rows, no_docs):
     assert all(r.base_failed == (r.n_words < 10 or 100 * r.n_repeat_words > 20 * r.n_words) for r in found)
     assert not kept[200] and kept[201], "only the host where the line is common"
     assert all(kept[100 + i] for i in range(60)) and all(kept[300 + i] for i in range(80)), "copies do not make lines common"
-    assert quality_rules.judged(no_docs).count() == 0 and quality_rules.passing(no_docs).count() == 0
+    assert quality_rules.judged(no_docs).count() == 0 and quality_rules.cleaned(no_docs).count() == 0
 
 
 def test_every_template_line_of_a_page_is_boilerplate(spark):
@@ -206,6 +206,21 @@ def test_lines_of_any_length_are_boilerplate(spark):
     assert {(r.doc_id < 100, r.n_boilerplate_words, r.kept) for r in found} == {(True, 70, True), (False, 52, True)}
 
 
+def test_kept_texts_lose_their_boilerplate(spark, odd_docs):
+    rng = random.Random(14)
+    head, foot = "Home  | About | é", "All rights reserved"
+    own = {i: f"{prose(rng, 20)}\n\n{prose(rng, 20)}" for i in range(100, 160)}
+    rows = [(i, f"{head}\n{head.upper().replace('É', 'é')}\n{t[:60]}\n{foot}\n{t[60:]}\n{foot}", "en", "h", 1) for i, t in own.items()]
+    rows += [(200, f"{own[100]}\n{foot}\n", "en", "h", 1), (201, f"{own[101]}\n{foot}", "en", "other", 1), (202, "\n".join([head, foot] * 2), "en", "h", 1)]
+    docs = odd_docs.unionAll(spark.createDataFrame(rows + rows[:1], DOCS))
+    out = quality_rules.cleaned(docs)
+    assert out.columns == docs.columns
+    found = Counter((r.doc_id, r.text) for r in out.where("doc_id >= 100").collect())
+    expected = Counter({(i, f"{t[:60]}\n{t[60:]}"): 1 for i, t in own.items()})
+    expected[100, f"{own[100][:60]}\n{own[100][60:]}"] += 1
+    assert found == expected + Counter([(200, f"{own[100]}\n"), (201, f"{own[101]}\n{foot}")])
+
+
 @pytest.mark.parametrize("weighted", [False, True])
 def test_signatures_agree_as_often_as_sets_are_similar(weighted):
     rng = np.random.default_rng(1)
