@@ -5,7 +5,8 @@ they stand in the licence templates.  A match votes for a diagonal: how far the
 shifted against the document.  A complete copy puts all its votes on one diagonal; a copy
 with words added or left out spreads them over neighbouring ones, which are merged.  An
 alignment holds if enough of the template's triples voted and its span is about as long as
-the template.
+the template.  Notices of related licences differ in a word or two and align at the same
+place, where only the one with the highest share of its triples counts.
 """
 
 from __future__ import annotations
@@ -60,10 +61,32 @@ def _words(docs: DataFrame, key: str, text: str, grams: bool) -> DataFrame:
     return map_batches(docs.select(key, text), scan, f"doc_id {dict(docs.dtypes)[key]}, text_hash long, {columns}")
 
 
+def _best(found: DataFrame) -> DataFrame:
+    """Of alignments that share most of a span, the one with the highest score, or else of the longest template.
+
+    Alignments are compared within runs of overlapping ones, which are short however long the document.
+    """
+    own = ["doc_id", "text_hash"]
+    along = Window.partitionBy(*own).orderBy("start", "stop")
+    reach = F.max("stop").over(along.rowsBetween(Window.unboundedPreceding, -1))
+    runs = found.withColumn("new", F.coalesce((F.col("start") >= reach).cast("int"), F.lit(1))).withColumn("run", F.sum("new").over(along))
+    ranked = F.array_sort(F.collect_list(F.struct((-F.col("score")).alias("rank"), (-F.col("triples")).alias("size"), "label", "exact", "start", "stop", "score")))
+
+    def rivals(x: Column, y: Column) -> Column:
+        shared = F.least(x["stop"], y["stop"]) - F.greatest(x["start"], y["start"])
+        return 2 * shared > F.least(x["stop"] - x["start"], y["stop"] - y["start"])
+
+    def add(chosen: Column, x: Column) -> Column:
+        return F.when(F.exists(chosen, lambda y: rivals(x, y)), chosen).otherwise(F.concat(chosen, F.array(x)))
+
+    chosen = runs.groupBy(*own, "run").agg(ranked.alias("all")).select(*own, F.aggregate("all", F.slice("all", 1, 1), add).alias("chosen"))
+    return chosen.select(*own, F.inline("chosen")).select(*own, "label", "exact", "start", "stop", "score")
+
+
 def alignments(docs: DataFrame, key: str = "doc_id", text: str = "text", phrases: dict[str, str] = PHRASES, notices: list[tuple[str, str]] = NOTICES, cover: float = COVER) -> DataFrame:
     """Where templates stand: doc_id, text_hash, label, exact, start and stop in words, and score (share of triples found).
 
-    Exact phrases need all their words in a row.  The templates are broadcast; their size does
+    Exact phrases need all their words in a row.  Notices compete for a place, phrases do not.  The templates are broadcast; their size does
     not depend on the documents.
     """
     places = docs.sparkSession.createDataFrame(templates(phrases, notices), "gram long, template int, label string, place int, triples int, exact boolean")
@@ -78,8 +101,8 @@ def alignments(docs: DataFrame, key: str = "doc_id", text: str = "text", phrases
     merged = merged.groupBy(*own, "group").agg(F.sum("votes").alias("votes"), F.min("start").alias("start"), (F.max("last") + K).alias("stop"))
     share = F.least(F.lit(1.0), F.col("votes") / F.col("triples"))
     fits = F.col("stop") - F.col("start") <= F.ceil((F.col("triples") + K - 1) * 1.25)
-    near = merged.withColumn("score", share).where((F.col("score") >= cover) & fits).select(*complete.columns)
-    return complete.unionByName(near)
+    near = merged.withColumn("score", share).where((F.col("score") >= cover) & fits)
+    return complete.unionByName(_best(near))
 
 
 def _joined(labels) -> Column:

@@ -102,6 +102,15 @@ def test_licences_equal_a_scan_of_the_words(spark, odd_rows, odd_docs, no_docs):
     assert license_scan.license_labels(no_docs).count() == 0
 
 
+def test_each_notice_has_its_own_label_only(spark):
+    rng = random.Random(15)
+    notices = license_scan.NOTICES
+    rows = [(i, f"{prose(rng, 30)} {notice} {prose(rng, 30)}", "en", "a", 1) for i, (_, notice) in enumerate(notices)]
+    rows.append((100, " ".join(notice for _, notice in notices), "en", "a", 1))
+    found = {r.doc_id: r.labels for r in license_scan.license_labels(spark.createDataFrame(rows, DOCS)).collect()}
+    assert found == {**{i: label for i, (label, _) in enumerate(notices)}, 100: ",".join(sorted({label for label, _ in notices}))}
+
+
 def test_passages_equal_a_scan_of_the_windows(spark, odd_docs, odd_rows, no_docs):
     rng = random.Random(2)
     items = [(i, prose(rng, 25)) for i in range(6)] + [(6, "very short item"), (7, ""), (8, None), (None, prose(rng, 12)), (9, "a a a a a a a a a a a a")]
