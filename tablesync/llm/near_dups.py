@@ -84,7 +84,7 @@ def _similar(pairs: DataFrame, texts: DataFrame, similarity: float) -> DataFrame
     """The pairs whose texts are similar: by the estimate where it is clear, else by their shingles."""
     error = (similarity * (1 - similarity) / (BANDS * ROWS)) ** 0.5
     pairs = written(pairs, "estimates")
-    unclear = pairs.where(F.col("estimate").between(similarity - 3 * error, similarity + 4 * error)).select("a", "b")
+    unclear = pairs.where(F.col("estimate").between(similarity - 4 * error, similarity + 4 * error)).select("a", "b")
     nodes = Measured(written(unclear.select(F.col("a").alias("node")).union(unclear.select("b")).distinct(), "unclear"), None)
     side = nodes.side()
     own = written(texts.join(side, texts["text_hash"] == side["node"]).select("node", "text").dropDuplicates(["node"]), "texts")
@@ -125,7 +125,7 @@ def _rest(members: DataFrame, roots: DataFrame, first: DataFrame, similarity: fl
     own = placed.join(mixed, "bucket").join(first.select("text_hash", "signature"), "text_hash").withColumn("block", F.pmod(F.xxhash64("text_hash"), blocks).cast("int"))
     other = F.explode(F.sequence(F.lit(0), blocks - 1))
     own = own.withColumn("other", other).select("bucket", "band", F.least("block", "other").alias("i"), F.greatest("block", "other").alias("j"), "block", "text_hash", "root", "signature")
-    least = similarity - 2 * (similarity * (1 - similarity) / (BANDS * ROWS)) ** 0.5
+    least = similarity - 4 * (similarity * (1 - similarity) / (BANDS * ROWS)) ** 0.5
 
     def compare(table: pa.Table) -> pa.Table:
         rows = _signature_rows(table["signature"])

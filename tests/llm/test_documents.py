@@ -253,6 +253,19 @@ def test_components_of_chains_and_stars(spark):
     assert components(spark.createDataFrame([], "a long, b long")).count() == 0
 
 
+def test_low_estimates_are_checked_on_the_texts(spark):
+    text = prose(random.Random(16), 100)
+    texts = spark.createDataFrame([(1, 1, text), (2, 2, f"{text} more")], "doc_id long, text_hash long, text string")
+    pairs = spark.createDataFrame([(1, 2, 0.68)], "a long, b long, estimate double")
+    assert [tuple(r) for r in near_dups._similar(pairs, texts, 0.8).collect()] == [(1, 2)]
+    one = np.zeros(near_dups.BANDS * near_dups.ROWS, np.uint16)
+    two = (np.arange(len(one)) >= 0.7 * len(one)).astype(np.uint16)
+    first = spark.createDataFrame([(1, bytearray(one.tobytes())), (2, bytearray(two.tobytes()))], "text_hash long, signature binary")
+    members = spark.createDataFrame([(5, 0, 2, 1), (5, 0, 2, 2)], "bucket long, band int, size long, text_hash long")
+    roots = spark.createDataFrame([], "node long, root long")
+    assert [(r.a, r.b) for r in near_dups._rest(members, roots, first, 0.8).collect()] == [(1, 2)]
+
+
 def shingle_sets(text, k=5):
     w = lowered(text)
     return {tuple(w[i : i + k]) for i in range(max(1, len(w) - k + 1))} if w else set()
