@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import pytest
 
-from conftest import assert_same_rows, duck_rows, spark_rows
+from helpers import assert_same_rows, duck_rows, spark_rows
 from tablesync.plans import monitoring_jobs as mj
 from tablesync.plans import sql_text as q
 from tablesync.plans import step_jobs as sj

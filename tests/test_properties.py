@@ -8,7 +8,7 @@ import datetime as dt
 
 from pyspark.sql import functions as F
 
-from conftest import assert_same_rows, spark_rows
+from helpers import assert_same_rows, spark_rows
 from tablesync.operators.merge import upsert
 from tablesync.plans import context, monitoring_jobs, step_jobs, sync_jobs
 from tablesync.spec import CONTACTS

@@ -8,7 +8,7 @@ import tempfile
 
 from pyspark.sql import functions as F
 
-from conftest import assert_same_rows, duck_rows, spark_rows
+from helpers import assert_same_rows, duck_rows, spark_rows
 from tablesync.plans import context
 from tablesync.plans import sql_text as q
 from tablesync.session import new_work_folder
