@@ -36,7 +36,7 @@ def without_benchmarks(spark: SparkSession, docs: DataFrame, folder: str) -> Dat
     """Documents that repeat no passage of a benchmark item."""
     keyed = docs.select(row_key("doc_id", "text").alias("row"), "text")
     found = decontaminate.contamination(keyed, table(spark, folder, "benchmark"), key="row")
-    return without(docs, found.where("contaminated").select(F.col("doc_id").alias("rejected")), row_key("doc_id", "text"))
+    return without(docs, found.where("contaminated").select("doc_id"), row_key("doc_id", "text"))
 
 
 def packed(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

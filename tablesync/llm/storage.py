@@ -45,14 +45,22 @@ def row_key(key: str, text: str, *more: str) -> Column:
     return F.xxhash64(F.col(key), F.xxhash64(F.coalesce(F.col(text), F.lit(""))), *more)
 
 
+def unused(name: str, columns: list[str]) -> str:
+    """The name, made longer until none of the columns has it."""
+    taken = {c.lower() for c in columns}
+    while name.lower() in taken:
+        name += "_"
+    return name
+
+
 def without(docs: DataFrame, rejected: DataFrame, key: Column) -> DataFrame:
-    """docs without the rows whose key is in rejected, a table with the one column ``rejected``.
+    """docs without the rows whose key is in rejected, a table with one column.
 
     The texts stay where they are if the rejected keys, once counted, fit in a broadcast.
     """
-    keys = written(rejected.distinct(), "rejected")
-    side = Measured(keys, keys.count()).side()
-    return docs.join(side, key == side["rejected"], "left_anti")
+    name = unused("rejected", docs.columns)
+    keys = written(rejected.toDF(name).distinct(), "rejected")
+    return docs.join(Measured(keys, keys.count()).side(), key == F.col(name), "left_anti")
 
 
 def file_folder(spark: SparkSession, purpose: str) -> str:

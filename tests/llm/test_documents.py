@@ -253,22 +253,44 @@ def test_components_of_chains_and_stars(spark):
     assert components(spark.createDataFrame([], "a long, b long")).count() == 0
 
 
-def test_low_estimates_are_checked_on_the_texts(spark):
-    text = prose(random.Random(16), 100)
-    texts = spark.createDataFrame([(1, 1, text), (2, 2, f"{text} more")], "doc_id long, text_hash long, text string")
-    pairs = spark.createDataFrame([(1, 2, 0.68)], "a long, b long, estimate double")
-    assert [tuple(r) for r in near_dups._similar(pairs, texts, 0.8).collect()] == [(1, 2)]
-    one = np.zeros(near_dups.BANDS * near_dups.ROWS, np.uint16)
-    two = (np.arange(len(one)) >= 0.7 * len(one)).astype(np.uint16)
-    first = spark.createDataFrame([(1, bytearray(one.tobytes())), (2, bytearray(two.tobytes()))], "text_hash long, signature binary")
-    members = spark.createDataFrame([(5, 0, 2, 1), (5, 0, 2, 2)], "bucket long, band int, size long, text_hash long")
-    roots = spark.createDataFrame([], "node long, root long")
-    assert [(r.a, r.b) for r in near_dups._rest(members, roots, first, 0.8).collect()] == [(1, 2)]
-
-
 def shingle_sets(text, k=5):
-    w = lowered(text)
-    return {tuple(w[i : i + k]) for i in range(max(1, len(w) - k + 1))} if w else set()
+    """Runs of k words, each numbered by how often it stood before."""
+    w, seen = lowered(text), Counter()
+    found = set()
+    for i in range(max(1, len(w) - k + 1) if w else 0):
+        run = tuple(w[i : i + k])
+        found.add((run, seen[run]))
+        seen[run] += 1
+    return found
+
+
+def similar(a, b):
+    return len(a & b) >= 0.8 * len(a | b)
+
+
+def test_large_group_below_the_threshold_gives_few_links(spark, monkeypatch):
+    """Texts that all resemble each other but hardly ever enough, dealt to blocks of few texts."""
+    monkeypatch.setattr(near_dups, "BLOCK", 40)
+    rng = random.Random(16)
+    shared = prose(rng, 100)
+    texts = {i: f"{shared} {prose(rng, 20 if i % 20 else 5)}" for i in range(300)}
+    sets = {i: shingle_sets(t) for i, t in texts.items()}
+    found = near_dups.near_duplicates(spark.createDataFrame([(i, t, "en", "a", 1) for i, t in texts.items()], DOCS)).collect()
+    root = {i: i for i in texts}
+    for i in texts:
+        for j in range(i):
+            if similar(sets[i], sets[j]):
+                low, high = sorted((root[i], root[j]))
+                root = {k: low if r == high else r for k, r in root.items()}
+    assert {r.doc_id: r.class_id for r in found} == root and len(set(root.values())) > 1
+
+    rows = [(1, i, i, True, i > 0, 8, 8) for i in texts]
+    dealt = near_dups._dealt(spark.createDataFrame(rows, "group long, text_hash long, root long, one boolean, two boolean, ones long, twos long"))
+    own = near_dups.word_sets(spark.createDataFrame(list(texts.items()), "text_hash long, text string"), spark.createDataFrame([(i,) for i in texts], "text_hash long"))
+    links = near_dups._links(dealt, own, 0.8).collect()
+    assert links and all(similar(sets[r.a], sets[r.b]) for r in links)
+    per_task = near_dups._links(dealt.where("i = 0 and j = 0"), own, 0.5)
+    assert per_task.count() < dealt.where("i = 0 and j = 0").count(), "all are similar at 0.5, yet links stay fewer than texts"
 
 
 def test_classes_equal_all_pairs(spark, odd_docs, odd_rows, no_docs):
@@ -294,7 +316,7 @@ def test_classes_equal_all_pairs(spark, odd_docs, odd_rows, no_docs):
     for i, a in enumerate(sets):
         for j in range(i):
             b = sets[j]
-            if (everything[i][1] or "") == (everything[j][1] or "") or (a and b and len(a & b) >= 0.8 * len(a | b)):
+            if (everything[i][1] or "") == (everything[j][1] or "") or (a and b and similar(a, b)):
                 root[find(i)] = find(j)
     docs = odd_docs.unionAll(spark.createDataFrame(rows, DOCS))
     classes: dict = {}
