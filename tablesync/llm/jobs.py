@@ -8,7 +8,7 @@ from pathlib import Path
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tablesync.llm import decontaminate, id_files, license_scan, near_dups, packing, quality_model, quality_rules, sharding, token_counts, warc
+from tablesync.llm import decontaminate, id_files, license_scan, near_dups, packing, quality_model, quality_rules, repeats, sharding, token_counts, warc
 from tablesync.llm.ranks import numbered
 from tablesync.llm.storage import written
 from tablesync.llm.token_ids import tokenizer_file
@@ -86,3 +86,10 @@ def near_duplicate_classes(spark: SparkSession, folder: str) -> DataFrame:
 def document_rules(spark: SparkSession, folder: str) -> DataFrame:
     """Every document's rule counts and whether it is kept."""
     return quality_rules.judged(table(spark, folder, "documents")).drop("row_key")
+
+
+def passages_removed(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document with the bytes that it repeats from earlier ones, and a hash of what is left."""
+    found = repeats.without_repeats(table(spark, folder, "documents"))
+    removed = F.aggregate("spans", F.lit(0).cast("long"), lambda n, s: n + s["stop"] - s["start"])
+    return found.select("doc_id", "n_bytes", removed.alias("n_removed"), F.size("spans").cast("long").alias("n_spans"), F.sha2("kept", 256).alias("kept_sha256"))

@@ -64,6 +64,13 @@ def span_hashes(codes: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.n
     return mix((total[ends] - total[starts]) * _power(_INVERSE, len(codes) + 1)[starts] + (ends - starts).astype(np.uint64))
 
 
+def rolling_hashes(data: np.ndarray, k: int) -> np.ndarray:
+    """A 64-bit hash of the k bytes from each position on."""
+    total = np.zeros(len(data) + 1, np.uint64)
+    np.cumsum(_BYTE_CODES[data] * _power(_BASE, len(data)), out=total[1:])
+    return mix((total[k:] - total[:-k]) * _power(_INVERSE, max(0, len(data) - k + 1))) if len(data) >= k else total[:0]
+
+
 @dataclass
 class Texts:
     """Some texts of a batch: their bytes, and where each text begins (one more entry ends the last)."""
