@@ -125,8 +125,9 @@ def proofs(rows: DataFrame, key: str = "doc_id", depth: int = DEPTH) -> DataFram
     leaves.  A group or dataset of one leaf has that leaf as its root.
     """
     tree = F.coalesce(F.concat(F.lit("="), F.col("group").cast("string")), F.lit(""))
-    leaves = placed(rows.select(F.col(key).alias("key"), tree.alias("tree"), F.col("leaf").alias("digest"), "found"), "key", "digest", "found")
-    leaves = written(leaves, "leaves")
+    # Sorting by ranges reads its input twice, and the rows behind the hashes may be long.
+    leaves = written(rows.select(F.col(key).alias("key"), tree.alias("tree"), F.col("leaf").alias("digest"), "found"), "hashes")
+    leaves = written(placed(leaves, "key", "digest", "found"), "leaves")
     steps = _climbed(leaves, depth)
     groups = steps[-1].select(F.lit("").alias("tree"), "digest", F.col("tree").alias("group"))
     groups = written(placed(groups, "group"), "group-roots")

@@ -7,7 +7,8 @@ Only text around these is passed on, all text around one anchor to one shard.  A
 suffixes (Larsson and Sadakane's refinement), takes their common prefixes (Kasai's walk, along all
 pieces of text at a time) and so learns which document first has each string.
 
-Most text is in one document only and never leaves its segment.  Pieces that a segment repeats are
+Whole copies of earlier documents are told by their hashes and take no part in this.  Most other text
+is in one document only and never leaves its segment.  Pieces that a segment repeats are
 passed on once.  An anchor that very many documents share gives way to another one wherever its
 string has any, so that different surroundings of a common passage go to different shards.
 """
@@ -23,6 +24,7 @@ from pyspark.sql import functions as F
 
 from tablesync.llm.storage import file_folder, map_batches, new_file, open_folder, written
 from tablesync.llm.words import Texts, rolling_hashes, spans_of, texts_of
+from tablesync.operators.joins import Measured
 
 LENGTH = 50
 #: Bytes of the strings whose hashes are anchors.
@@ -182,6 +184,14 @@ def _codes(rows: pa.Table) -> np.ndarray:
     return np.sort(np.concatenate([np.zeros(0, np.uint64), *parts]))
 
 
+def _packed(data: bytes) -> bytes:
+    return len(data).to_bytes(8, "little") + pa.compress(data, "zstd", asbytes=True)
+
+
+def _unpacked(data: bytes) -> bytes:
+    return pa.decompress(data[8:], int.from_bytes(data[:8], "little"), "zstd", asbytes=True)
+
+
 _PIECES = "shard long, segment string, piece binary, size binary, doc binary, data binary"
 
 
@@ -228,7 +238,7 @@ def _pieces(segments: DataFrame, shared: DataFrame, uri: str, length: int, bucke
             own = order[low:high]
             size = n[one[own]] + length - 1
             text = b"".join(data[g][0][b : b + s].tobytes() for g, b, s in zip(group[own], begin[own], size))
-            out.append((int(shard[own[0]]), name, own.astype(np.uint32).tobytes(), size.astype(np.uint32).tobytes(), least[own].tobytes(), text))
+            out.append((int(shard[own[0]]), name, own.astype(np.uint32).tobytes(), size.astype(np.uint32).tobytes(), least[own].tobytes(), _packed(text)))
         kinds = (pa.int64(), pa.string(), *[pa.binary()] * 4)
         return pa.table({c: pa.array(v, t) for c, v, t in zip(("shard", "segment", "piece", "size", "doc", "data"), zip(*out), kinds)})
 
@@ -243,7 +253,8 @@ def _earlier(pieces: DataFrame, length: int) -> DataFrame:
     def search(rows: pa.Table) -> pa.Table:
         size, docs = _numbers(rows, "size", np.uint32).astype(np.int64), _numbers(rows, "doc", np.int64)
         bounds = np.concatenate([[0], np.cumsum(size)])
-        first = first_owners(_numbers(rows, "data", np.uint8), bounds, docs, length)
+        data = np.frombuffer(b"".join(map(_unpacked, rows["data"].to_pylist())), np.uint8)
+        first = first_owners(data, bounds, docs, length)
         text = np.repeat(np.arange(len(size)), size)
         at = np.flatnonzero(first < docs[text])
         at = at[bounds[1:][text[at]] - at >= length]
@@ -258,6 +269,16 @@ def _earlier(pieces: DataFrame, length: int) -> DataFrame:
     return pieces.where("shard >= 0").groupBy("shard").applyInArrow(search, _PIECES)
 
 
+def _later_copies(docs: DataFrame) -> DataFrame:
+    """docs with whether an earlier one has the same text (copy)."""
+    texts = docs.withColumn("one", F.xxhash64("text")).withColumn("two", F.xxhash64(F.lit(1), "text"))
+    order = F.coalesce("key", F.lit(_LAST))
+    several = texts.groupBy("one", "two").agg(F.min(order).alias("first"), F.max(order).alias("last")).where("first < last").drop("last")
+    several = written(several, "copied-texts")
+    joined = texts.join(Measured(several, several.count()).side(), ["one", "two"], "left")
+    return joined.select("key", "text", F.coalesce(order > F.col("first"), F.lit(False)).alias("copy"))
+
+
 def without_repeats(docs: DataFrame, key: str = "doc_id", text: str = "text", length: int = LENGTH, common: int = COMMON) -> DataFrame:
     """One row per document: its key, its size in bytes, the spans of bytes it repeats, and the bytes that are left.
 
@@ -269,6 +290,8 @@ def without_repeats(docs: DataFrame, key: str = "doc_id", text: str = "text", le
     spark = docs.sparkSession
     own = docs.select(F.col(key).cast("long").alias("key"), F.coalesce(F.col(text), F.lit("")).alias("text"))
     total = own.agg(F.sum(F.octet_length("text"))).first()[0] or 0
+    judged = _later_copies(own)
+    own = judged.where("not copy").drop("copy")
     buckets = 1 << max(0, (total // BUCKET_BYTES).bit_length())
     uri = file_folder(spark, "segments")
     segments = _segments(own, uri, length, buckets)
@@ -302,4 +325,9 @@ def without_repeats(docs: DataFrame, key: str = "doc_id", text: str = "text", le
         })
 
     rows = pieces.where("shard = -1").unionByName(_earlier(pieces, length)).groupBy("segment")
-    return rows.applyInArrow(finish, "key long, n_bytes long, spans array<struct<start: long, stop: long>>, kept binary").withColumnRenamed("key", key)
+    found = rows.applyInArrow(finish, "key long, n_bytes long, spans array<struct<start: long, stop: long>>, kept binary")
+    size = F.octet_length("text").cast("long")
+    gone = size >= length
+    spans = F.filter(F.array(F.struct(F.lit(0).cast("long").alias("start"), size.alias("stop"))), lambda _: gone)
+    copies = judged.where("copy").select("key", size.alias("n_bytes"), spans.alias("spans"), F.when(gone, F.lit(b"")).otherwise(F.encode("text", "UTF-8")).alias("kept"))
+    return found.unionByName(copies).withColumnRenamed("key", key)
