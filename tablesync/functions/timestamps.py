@@ -21,11 +21,13 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 _DATE = r"[0-9]{4}-[0-9]{2}-[0-9]{2}"
-_TIME = r"(?:[T ][0-9]{2}:[0-9]{2}(?::[0-9]{2}(?:\.[0-9]{1,9})?)?)?"
+_CLOCK = r"[0-9]{2}:[0-9]{2}(?::[0-9]{2}(?:\.[0-9]{1,9})?)?"
+_TIME = rf"(?:[T ]{_CLOCK})?"
 _ZONE = r"(?:Z|[+-][0-9]{2}:[0-9]{2})"
 
 # \z, unlike $, does not match before a final newline.
-ISO_WITH_ZONE = rf"^{_DATE}{_TIME}{_ZONE}\z"
+ISO_WITH_ZONE = rf"^{_DATE}[T ]{_CLOCK}{_ZONE}\z"
+ISO_DATE_WITH_ZONE = rf"^({_DATE})({_ZONE})\z"
 ISO_SHORT_ZONE = rf"^({_DATE}[T ][0-9]{{2}}:[0-9]{{2}}(?::[0-9]{{2}}(?:\.[0-9]{{1,9}})?)?[+-][0-9]{{2}})([0-9]{{2}})?\z"
 ISO_WITHOUT_ZONE = rf"^{_DATE}{_TIME}\z"
 EPOCH_MILLIS = r"^[0-9]+\z"
@@ -60,6 +62,7 @@ def parse_time(text: Column | str) -> Column:
         .when(x.rlike(ISO_WITH_ZONE), to_utc_ntz(zoned.try_cast("timestamp")))
         .when(x.rlike(ISO_WITHOUT_ZONE), x.try_cast("timestamp_ntz"))
         .when(x.rlike(ISO_SHORT_ZONE), to_utc_ntz(F.regexp_replace(full_zone, r"([T ][0-9]{2}:[0-9]{2})([+-])", "$1:00$2").try_cast("timestamp")))
+        .when(x.rlike(ISO_DATE_WITH_ZONE), to_utc_ntz(F.regexp_replace(x, ISO_DATE_WITH_ZONE, "$1T00:00:00$2").try_cast("timestamp")))
     )
     return F.when(parsed.between(ntz_literal("0001-01-01 00:00:00"), ntz_literal("9999-12-31 23:59:59.999999")), parsed)
 

@@ -192,22 +192,20 @@ def time_slices(
     def node(a: Column, b: Column) -> Column:
         return F.struct(a.cast("bigint").alias("a"), b.cast("bigint").alias("b"))
 
-    def descend(acc: Column, _level: Column) -> Column:
+    def step(acc: Column) -> Column:
         a, b = acc["a"], acc["b"]
         split = a + F.greatest(F.lit(min_ms), F.floor((b - a) / 2))
         can = (b - a) > min_ms
         na = F.when(can & (m >= split), split).otherwise(a)
         nb = F.when(can & (m < split), split).otherwise(b)
-        return F.struct(
-            na.cast("bigint").alias("a"), nb.cast("bigint").alias("b"), F.array_append(acc["path"], node(na, nb)).alias("path")
-        )
+        return node(na, nb)
 
-    start = F.struct(a0.cast("bigint").alias("a"), b0.cast("bigint").alias("b"), F.array(node(a0, b0)).alias("path"))
-    walked = F.aggregate(F.sequence(F.lit(1), F.lit(max(depth, 1))), start, descend)
     # Rows are counted in the smallest windows first; only those counts go up the tree.
-    smallest = with_m.groupBy(walked["a"].alias("m")).agg(F.count(F.lit(1)).alias("n_rows"))
+    levels = F.sequence(F.lit(1), F.lit(max(depth, 1)))
+    smallest = with_m.groupBy(F.aggregate(levels, node(a0, b0), lambda acc, _: step(acc))["a"].alias("m")).agg(F.count(F.lit(1)).alias("n_rows"))
+    path = F.aggregate(levels, F.array(node(a0, b0)), lambda acc, _: F.array_append(acc, step(F.element_at(acc, -1))))
     counted = (
-        smallest.select("n_rows", F.explode(F.array_distinct(walked["path"])).alias("n"))
+        smallest.select("n_rows", F.explode(F.array_distinct(path)).alias("n"))
         .groupBy(F.col("n.a").alias("a"), F.col("n.b").alias("b"))
         .agg(F.sum("n_rows").alias("rows"))
     )

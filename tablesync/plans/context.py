@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tablesync.session import new_work_folder
 from tablesync.sources.landed import LandedSource, read_parquet
 from tablesync.sources.warehouse import Warehouse
-from tablesync.spec import COMPANIES, CONTACTS, SPECS, STATE_SCHEMA, ObjectSpec
+from tablesync.spec import COLUMN_DEFAULTS, COMPANIES, CONTACTS, SPECS, STATE_SCHEMA, ObjectSpec
 
 # Run time used when none is given: the scheduled time of the next sync of the landed
 # data (2024-04-01 00:00:00 UTC).  Production runs pass their real run time, or set
@@ -55,10 +55,15 @@ def state_table(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def warehouse(spark: SparkSession, folder: str, tables: tuple[str, ...] = ("contacts", "companies", STATE_TABLE)) -> Warehouse:
-    """A fresh warehouse under the shared work folder, adopting the folder's tables."""
+    """A fresh warehouse under the shared work folder, adopting the folder's tables.
+
+    Columns that a stored table lacks read their defaults.
+    """
     wh = Warehouse(spark, new_work_folder(spark, "warehouse"))
     base = folder.rstrip("/")
     for name in tables:
         schema = STATE_SCHEMA if name == STATE_TABLE else SPECS[name].entity_schema
-        wh.adopt(name, f"{base}/{name}.parquet", schema)
+        path = f"{base}/{name}.parquet"
+        have = set(spark.read.parquet(path).columns)
+        wh.adopt(name, path, schema, {c: COLUMN_DEFAULTS.get(c) for c in schema.fieldNames() if c not in have})
     return wh

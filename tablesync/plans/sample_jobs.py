@@ -1,8 +1,7 @@
 """Sample-data jobs: linked companies and contacts, and their upload payloads.
 
-The number of records defaults to the size of the folder's entity tables, so a
-sample mirrors the data set it is generated for; the tables are otherwise read
-only for their column names and types.
+The folder's entity tables are read only for their columns' names and types, which the
+samples take over.
 """
 
 from __future__ import annotations
@@ -12,54 +11,38 @@ from pyspark.sql import functions as F
 
 from tablesync.operators import generate as gen
 from tablesync.operators.export import compact_properties, export_batches
-from tablesync.plans import context
 from tablesync.session import new_work_folder
-from tablesync.spec import COMPANIES, CONTACTS
+from tablesync.spec import COMPANIES, CONTACTS, ObjectSpec
 
 
-def _rows(df: DataFrame) -> int:
-    return df.count()
+def _shape(df: DataFrame, spark: SparkSession, folder: str, spec: ObjectSpec, index: str) -> DataFrame:
+    """Generated values in the names and types that the stored entity table has."""
+    stored = {f.name.lower(): f for f in spark.read.parquet(f"{folder.rstrip('/')}/{spec.object_type}.parquet").schema}
+    return df.select(index, *(F.col(c).cast(stored[c].dataType).alias(stored[c].name) for c in df.columns if c != index))
 
 
-def _shape(df: DataFrame, table: DataFrame, index: str) -> DataFrame:
-    """Generated values in the entity table's column names and types."""
-    types = dict(table.dtypes)
-    cols = [c for c in df.columns if c != index]
-    return df.select(index, *[F.col(c).cast(types.get(c, "string")).alias(c) for c in cols])
+def generate_companies(spark: SparkSession, folder: str, n: int = 3, seed: int = 0) -> DataFrame:
+    """``n`` sample companies."""
+    return _shape(gen.generate_companies(spark, n, seed), spark, folder, COMPANIES, "company_index")
 
 
-def generate_companies(spark: SparkSession, folder: str, n: int | None = None, seed: int = 0) -> DataFrame:
-    """``n`` sample companies (default: as many as the companies table holds)."""
-    table = context.companies(spark, folder)
-    n = _rows(table) if n is None else n
-    return _shape(gen.generate_companies(spark, n, seed), table, "company_index")
-
-
-def generate_linked_contacts(
-    spark: SparkSession, folder: str, n: int | None = None, n_companies: int | None = None, seed: int = 0
-) -> DataFrame:
-    """``n`` sample contacts linked to ``n_companies`` generated companies (defaults:
-    the sizes of the contacts and companies tables)."""
-    table = context.contacts(spark, folder)
-    n = _rows(table) if n is None else n
-    n_companies = _rows(context.companies(spark, folder)) if n_companies is None else n_companies
+def generate_linked_contacts(spark: SparkSession, folder: str, n: int = 5, n_companies: int = 3, seed: int = 0) -> DataFrame:
+    """``n`` sample contacts linked to ``n_companies`` generated companies."""
     companies = gen.generate_companies(spark, n_companies, seed)
-    return _shape(gen.generate_linked_contacts(spark, n, companies, n_companies, seed), table, "contact_index")
+    return _shape(gen.generate_linked_contacts(spark, n, companies, n_companies, seed), spark, folder, CONTACTS, "contact_index")
 
 
 def sample_data_load(
-    spark: SparkSession, folder: str, num_contacts: int | None = None, num_companies: int | None = None, seed: int = 0,
+    spark: SparkSession, folder: str, num_contacts: int = 5, num_companies: int = 3, seed: int = 0,
     out: str | None = None,
 ) -> DataFrame:
     """Generate linked companies and contacts, export them as payloads of at most 100
     records (companies first), and summarise requested against exported.  The payloads go to
     the new folder ``out``, by default one under the work folder."""
-    num_contacts = _rows(context.contacts(spark, folder)) if num_contacts is None else num_contacts
-    num_companies = _rows(context.companies(spark, folder)) if num_companies is None else num_companies
     out = out or new_work_folder(spark, "sample-load")
-    companies = gen.generate_companies(spark, num_companies, seed)
+    companies = generate_companies(spark, folder, num_companies, seed)
     comp_payloads = export_batches(compact_properties(companies, COMPANIES, key="company_index"), f"{out}/companies", index="company_index")
-    contacts = gen.generate_linked_contacts(spark, num_contacts, companies, num_companies, seed)
+    contacts = generate_linked_contacts(spark, folder, num_contacts, num_companies, seed)
     cont_payloads = export_batches(compact_properties(contacts, CONTACTS, key="contact_index"), f"{out}/contacts", index="contact_index")
     parts = []
     for name, requested, payloads in (

@@ -275,7 +275,7 @@ WITH t AS (SELECT id, max(deleted_at) AS deleted_at FROM contacts GROUP BY id
 SELECT t.id, t.deleted_at, s.modified_at AS source_modified_at FROM t JOIN ({_CONTACT_LATEST}) s USING (id)
 """
 _CURRENT_CONTACTS = f"SELECT * FROM ({collapsed(CONTACTS, 'contacts')}) WHERE is_deleted IS DISTINCT FROM true"
-_CURRENT_COMPANIES = f"SELECT * FROM ({collapsed(COMPANIES, 'companies')}) WHERE is_deleted IS DISTINCT FROM true"
+CURRENT_COMPANIES = f"SELECT * FROM ({collapsed(COMPANIES, 'companies')}) WHERE is_deleted IS DISTINCT FROM true"
 _DIFF = ", ".join(
     f"CASE WHEN tg.{c} IS DISTINCT FROM s.{c} THEN '{c}' END" for c in CONTACTS.text_columns + ("modified_at",)
 )
@@ -287,8 +287,8 @@ SELECT * FROM (
 WHERE len(differing) > 0
 """
 CONTACT_COMPANY_MATCH_SQL = f"""
-WITH d AS (SELECT {norm('domain')} AS k, min(id) AS cid FROM ({_CURRENT_COMPANIES}) WHERE {norm('domain')} IS NOT NULL GROUP BY 1),
-     n AS (SELECT {norm('name')} AS k, min(id) AS cid FROM ({_CURRENT_COMPANIES}) WHERE {norm('name')} IS NOT NULL GROUP BY 1),
+WITH d AS (SELECT {norm('domain')} AS k, min(id) AS cid FROM ({CURRENT_COMPANIES}) WHERE {norm('domain')} IS NOT NULL GROUP BY 1),
+     n AS (SELECT {norm('name')} AS k, min(id) AS cid FROM ({CURRENT_COMPANIES}) WHERE {norm('name')} IS NOT NULL GROUP BY 1),
      x AS (SELECT id, CASE WHEN contains(email, '@') THEN {norm("regexp_extract(email, '@([^@]*)$', 1)")} END AS email_domain,
                   {norm('company')} AS cn FROM ({_CURRENT_CONTACTS}))
 SELECT x.id, x.email_domain, d.cid AS by_domain, n.cid AS by_name,

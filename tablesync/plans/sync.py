@@ -114,6 +114,11 @@ def change_scan(changes: DataFrame, watermark, options: SyncOptions) -> DataFram
     scan = changes.where(F.col("modified_at") < upper)
     if watermark is not None:
         scan = scan.where(F.col("modified_at") >= ntz_literal(watermark))
+    if "modified_day" in changes.columns:
+        # Records stored by day: the days outside the range are never read.
+        scan = scan.where(F.col("modified_day") <= f"{options.run_ts + dt.timedelta(milliseconds=1):%Y-%m-%d}")
+        if watermark is not None:
+            scan = scan.where(F.col("modified_day") >= f"{watermark:%Y-%m-%d}")
     return scan
 
 
@@ -254,6 +259,7 @@ def _initial(wh: Warehouse, source: LandedSource, spec: ObjectSpec, options: Syn
         "watermark": watermark,
     }
     batch.release()
+    dups.release()
     return _finish(SyncResult(spec.object_type, "initial", table, state, report), options)
 
 
@@ -330,6 +336,7 @@ def _changes_run(
         dups, surplus, inserted_keys = _measure_duplicates(table, spec.key)
         table = collapse_duplicates(table, spec.key, dups, options.max_broadcast_rows)
         report.update(duplicate_rows_removed=surplus)
+        held.append(dups)
     report.update(inserted=inserted_keys, updated=batch.rows - inserted_keys)
 
     written, counts = _write_counted(wh, spec, table, report["run_kind"] + " sync")

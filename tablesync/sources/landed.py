@@ -107,8 +107,8 @@ def flatten_snapshot(snapshot: DataFrame, spec: ObjectSpec) -> DataFrame:
 def parse_pages(pages: DataFrame, spec: ObjectSpec = COMPANIES, keep_bad: bool = False) -> DataFrame:
     """Parse raw page bodies with the declared page schema.
 
-    One row per page: page_seq, batch_id, landed_at, page_total, results (null when
-    the body is not a JSON object with a results array).  With ``keep_bad`` such pages
+    One row per page: page_seq, batch_id, landed_at, page_total, has_next (whether another page of
+    its search follows), results (null when the body is not a JSON object with a results array).  With ``keep_bad`` such pages
     keep their raw ``body``, which is null for all others.
     """
     page = F.from_json(F.col("body"), page_body_schema(spec))
@@ -120,6 +120,7 @@ def parse_pages(pages: DataFrame, spec: ObjectSpec = COMPANIES, keep_bad: bool =
         "batch_id",
         "landed_at",
         F.col("page.total").alias("page_total"),
+        F.col("page.paging.next").isNotNull().alias("has_next"),
         F.col("page.results").alias("results"),
         *raw,
     )

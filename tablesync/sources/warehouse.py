@@ -182,14 +182,14 @@ class Warehouse:
         return v.schema
 
     # -- writing -----------------------------------------------------------------
-    def adopt(self, name: str, path: str, schema: T.StructType) -> Version:
+    def adopt(self, name: str, path: str, schema: T.StructType, defaults: dict | None = None) -> Version:
         """Use existing Parquet data at ``path`` as version 0 of ``name`` for this
         warehouse object only: nothing is written, and the next write becomes version 1.
 
         For jobs whose inputs are given paths: the inputs stay untouched and a rerun
-        adopts them again.
+        adopts them again.  ``defaults`` has the values of columns that the data lacks.
         """
-        v = Version(name, 0, path, schema, {}, "table", "adopted")
+        v = Version(name, 0, path, schema, defaults or {}, "table", "adopted")
         self._adopted.append(v)
         return v
 

@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tablesync.functions.timestamps import ntz_literal
-from tablesync.operators.dedup import collapse_duplicates, latest_per_key
+from tablesync.operators.dedup import collapse_duplicates, duplicate_counts, latest_per_key
 from tablesync.operators.joins import Measured
 from tablesync.operators.merge import upsert
 from tablesync.operators.state import OUTCOME_SCHEMA, merge_sync_state
@@ -32,7 +32,7 @@ from tablesync.sources.warehouse import Warehouse
 from tablesync.spec import CONTACTS, ObjectSpec
 
 PROGRESS_TABLE = "stream_progress"
-PROGRESS_SCHEMA = "stream string, batch_id bigint, records bigint, keys bigint, applied_at timestamp_ntz"
+PROGRESS_SCHEMA = "stream string, batch_id bigint, records bigint, keys bigint, inserted bigint, updated bigint, start_no int, applied_at timestamp_ntz"
 
 
 def last_applied(wh: Warehouse, stream: str) -> int:
@@ -43,8 +43,24 @@ def last_applied(wh: Warehouse, stream: str) -> int:
     return -1 if row is None else row
 
 
+def next_start(wh: Warehouse, stream: str) -> int:
+    """The number of the stream's next start: one more than that of the last start that applied anything."""
+    if not wh.exists(PROGRESS_TABLE):
+        return 1
+    return (wh.read(PROGRESS_TABLE).where(F.col("stream") == stream).agg(F.max("start_no")).first()[0] or 0) + 1
+
+
+def _effect(changes: Measured, table: DataFrame, spec: ObjectSpec) -> tuple[int, int]:
+    """How many keys a newer-only upsert will insert, and of how many it will replace the stored rows."""
+    keys = changes.df.select(spec.key)
+    held = table.join(F.broadcast(keys) if changes.small() else keys, spec.key, "left_semi").groupBy(spec.key)
+    both = changes.df.select(spec.key, "modified_at").join(held.agg(F.lit(True).alias("held"), F.max("modified_at").alias("stored")), spec.key, "left")
+    newer = F.col("held") & F.col("modified_at").isNotNull() & (F.col("stored").isNull() | (F.col("stored") < F.col("modified_at")))
+    return tuple(both.agg(F.count_if(F.col("held").isNull()), F.count_if(newer)).first())
+
+
 def apply_micro_batch(
-    wh: Warehouse, batch: DataFrame, batch_id: int, spec: ObjectSpec, run_ts: dt.datetime, stream: str
+    wh: Warehouse, batch: DataFrame, batch_id: int, spec: ObjectSpec, run_ts: dt.datetime, stream: str, start_no: int = 1
 ) -> bool:
     """Apply one micro-batch of landed records; returns False for a replay."""
     wh.refresh()
@@ -56,8 +72,10 @@ def apply_micro_batch(
     changes = Measured(latest.drop("ingest_seq"))
     counts = landed.get["rows"]
     table = wh.read(spec.object_type).select(*spec.columns)
+    inserted, updated = _effect(changes, table, spec)
     merged = upsert(table, changes.df, spec, run_ts, only_if_newer=True, measured_batch=changes)
-    wh.write(spec.object_type, collapse_duplicates(merged, spec.key).select(*spec.columns), note=f"{stream} {batch_id}")
+    duplicates = Measured(duplicate_counts(merged, spec.key).select(spec.key))
+    wh.write(spec.object_type, collapse_duplicates(merged, spec.key, duplicates).select(*spec.columns), note=f"{stream} {batch_id}")
     upper = F.timestamp_add("MILLISECOND", F.lit(1), ntz_literal(run_ts))
     newest = changes.df.where(F.col("modified_at") < upper).agg(F.max("modified_at")).first()[0]
     stored = read_state(wh).where(F.col("object_type") == spec.object_type).agg(F.max("watermark")).first()[0]
@@ -65,10 +83,11 @@ def apply_micro_batch(
     outcome = wh.spark.createDataFrame([(spec.object_type, watermark, int(counts), None, None, None, False)], OUTCOME_SCHEMA)
     wh.write(STATE_TABLE, merge_sync_state(read_state(wh), outcome, run_ts), note=f"{stream} {batch_id}")
     progress = wh.spark.createDataFrame(
-        [(stream, batch_id, int(counts), changes.rows, run_ts)], PROGRESS_SCHEMA
+        [(stream, batch_id, int(counts), changes.rows, inserted, updated, start_no, run_ts)], PROGRESS_SCHEMA
     )
     wh.append(PROGRESS_TABLE, progress, batch_key=f"{stream}-{batch_id}")
     changes.release()
+    duplicates.release()
     return True
 
 
@@ -93,10 +112,11 @@ def start_contacts_stream(
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     stream_name = f"{spec.object_type}_stream"
+    start_no = next_start(wh, stream_name)
 
     def apply(batch: DataFrame, batch_id: int) -> None:
         ts = run_ts or dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
-        apply_micro_batch(wh, batch, batch_id, spec, ts, stream_name)
+        apply_micro_batch(wh, batch, batch_id, spec, ts, stream_name, start_no)
 
     writer = reader.parquet(landing).writeStream.foreachBatch(apply).option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime=processing_time)

@@ -5,6 +5,7 @@ from __future__ import annotations
 import pytest
 
 from helpers import assert_same_rows, duck_rows, spark_rows
+from tablesync.plans import history_jobs as hj
 from tablesync.plans import monitoring_jobs as mj
 from tablesync.plans import sql_text as q
 from tablesync.plans import step_jobs as sj
@@ -77,6 +78,10 @@ CASES = [
     (yj.companies_reconcile_sync, q.COMPANIES_RECONCILE_SYNC_SQL, False),
     (yj.sync_report, q.SYNC_REPORT_SQL, False),
     (yj.contacts_first_load, q.CONTACTS_FIRST_LOAD_SQL, False),
+    (hj.land_new_changes, hj.LAND_NEW_CHANGES_SQL, False),
+    (hj.contact_history, hj.CONTACT_HISTORY_SQL, False),
+    (hj.account_growth, hj.ACCOUNT_GROWTH_SQL, False),
+    (hj.page_completeness_audit, hj.PAGE_COMPLETENESS_AUDIT_SQL, False),
     (yj.backfill_in_chunks, q.BACKFILL_IN_CHUNKS_SQL, False),
 ]
 

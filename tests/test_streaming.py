@@ -81,3 +81,33 @@ def test_landing_monitor_independent_of_micro_batches(spark, sf001, duck):
     for query in start_landing_monitor(spark, f"{feed}/*.parquet", f"{pages}/*.parquet", wh, checkpoint):
         query.awaitTermination()
     assert_same_rows(spark_rows(batch_metrics(landed_facts(wh))), duck_rows(duck, q.STREAM_BATCH_METRICS_SQL))
+
+
+def _plain_stream(stored: list, feed: list, parts: int = 4) -> list[tuple]:
+    """Number, start, rows, inserted and updated ids of each micro-batch, by a loop over rows of (id, time) and (seq, id, time)."""
+    newest: dict = {}
+    for key, time in stored:
+        newest[key] = max((t for t in (time, newest.get(key)) if t), default=None)
+    first, last = min(f[0] for f in feed), max(f[0] for f in feed)
+    out = []
+    for n in range(parts):
+        own = [f for f in feed if parts * (f[0] - first) // (last - first + 1) == n]
+        latest: dict = {}
+        for _, key, time in own:
+            latest[key] = max((t for t in (time, latest.get(key)) if t), default=None)
+        inserted = [k for k in latest if k not in newest]
+        updated = [k for k, t in latest.items() if k in newest and t and (newest[k] is None or newest[k] < t)]
+        newest |= {k: latest[k] for k in inserted + updated}
+        if own:
+            out.append((str(n), 1 if n < 2 else 2, len(own), len(inserted), len(updated)))
+    return out
+
+
+def test_restarted_stream_goes_on_where_it_stopped(spark, odd, duck_odd):
+    result = jobs.contacts_stream_restart(spark, odd).cache()
+    table = result.where("part = 'contacts'").select(*CONTACTS.columns)
+    assert_same_rows(spark_rows(_without_synced_at(table)), duck_rows(duck_odd, q.CONTACTS_STREAM_SYNC_SQL))
+    stored = duck_rows(duck_odd, "SELECT id, modified_at FROM contacts")
+    feed = duck_rows(duck_odd, f"SELECT ingest_seq, id, modified_at FROM ({q.FEED_RECORDS})")
+    progress = result.where("part = 'progress'").select("id", "start_no", "rows_read", "inserted", "updated").orderBy("id")
+    assert [tuple(r) for r in progress.collect()] == _plain_stream(stored, feed)
