@@ -19,10 +19,12 @@ from tablesync.operators.state import count_changes as changes_per_object
 from tablesync.plans import context
 from tablesync.plans.maintenance import backfill_in_chunks as backfill
 from tablesync.plans.maintenance import ensure_tables
+from tablesync.plans.replay import replay
 from tablesync.plans.sync import CountMismatch, SyncOptions, SyncResult, report_frame, sync_all, sync_object
 from tablesync.plans.monitoring_jobs import change_keys
 from tablesync.session import new_work_folder
-from tablesync.spec import COMPANIES, CONTACTS, ObjectSpec
+from tablesync.sources.landed import flatten_feed
+from tablesync.spec import COMPANIES, CONTACTS, STATE_SCHEMA, ObjectSpec
 
 
 def run_sync(
@@ -141,3 +143,18 @@ def backfill_in_chunks(spark: SparkSession, folder: str, run_ts: dt.datetime | N
     wh = context.warehouse(spark, folder, tables=())
     staging = new_work_folder(spark, "backfill")
     return backfill(wh, context.source(spark, folder), CONTACTS, context.run_time(spark, run_ts), staging)
+
+
+def batch_replay_sync(spark: SparkSession, folder: str, frequency: int = 10) -> DataFrame:
+    """The contacts table after every landed batch was applied as a sync run of its own, in order.
+
+    The table is written before the state row, which is as the last run leaves it.
+    """
+    wh, source = context.warehouse(spark, folder), context.source(spark, folder)
+    state = wh.read("sync_metadata")
+    own = state.where(F.col("object_type") == CONTACTS.object_type).first()
+    table, row = replay(wh.read("contacts"), flatten_feed(source.contact_feed(), CONTACTS), source.snapshot_records(CONTACTS), own, CONTACTS, frequency)
+    written = wh.write("contacts", table, note="replay of all batches")
+    now = spark.createDataFrame([tuple(row[c] for c in STATE_SCHEMA.fieldNames())], STATE_SCHEMA)
+    wh.write("sync_metadata", state.where(F.col("object_type") != CONTACTS.object_type).unionByName(now), note="replay of all batches")
+    return written
