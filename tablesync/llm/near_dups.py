@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from tablesync.llm.components import components
 from tablesync.llm.dart_hash import signatures
-from tablesync.llm.storage import map_batches, row_key, unused, without, written
+from tablesync.llm.storage import map_batches, release_memory, row_key, unused, without, written
 from tablesync.llm.words import Words, mix, split, texts_of, windows
 from tablesync.operators.joins import Measured
 
@@ -28,7 +28,10 @@ BANDS, ROWS = 24, 6
 #: One task compares about this many texts with as many others, or fewer if they have more words than the second figure.
 BLOCK, BLOCK_WORDS = 1000, 500_000
 #: Cells of the matrices that texts are compared by, which bounds their memory.
-CELLS = 1 << 22
+CELLS = 1 << 20
+
+#: After a group of more texts, free memory goes back to the machine at once.
+LARGE_GROUP = 200
 
 _AGAIN = np.uint64(0xD6E8FEB86659FD93)
 
@@ -187,6 +190,9 @@ def _links(dealt: DataFrame, sets: DataFrame, similarity: float) -> DataFrame:
         common = common_counts(own, rows, others)
         near = open_ & (common >= similarity * (size[rows][:, None] + size[others] - common))
         a, b = np.array(spanning_links(near, rows, others, len(table)), np.int64).reshape(-1, 2).T
+        if len(table) > LARGE_GROUP:
+            del own, common, near
+            release_memory()
         return pa.table({"a": node[a], "b": node[b]})
 
     return dealt.join(sets, "text_hash").select(*dealt.columns, "words").groupBy("group", "i", "j").applyInArrow(link, "a long, b long")

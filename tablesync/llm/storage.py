@@ -23,6 +23,21 @@ def written(df: DataFrame, purpose: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def release_memory() -> None:
+    """Give free memory of this process back to the machine.
+
+    Python processes stay for later tasks, and the C library keeps what arrays have freed unless asked.
+    """
+    import ctypes
+
+    from pyarrow import default_memory_pool
+
+    default_memory_pool().release_unused()
+    trim = getattr(ctypes.CDLL(None), "malloc_trim", None)  # only in the GNU library
+    if trim:
+        trim(0)
+
+
 def map_batches(df: DataFrame, function: Callable, columns: str | StructType) -> DataFrame:
     """df.mapInArrow for long texts: rows are handed over by a few MB, not by the number of rows.
 
@@ -31,11 +46,9 @@ def map_batches(df: DataFrame, function: Callable, columns: str | StructType) ->
     df.sparkSession.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", BATCH_BYTES)
 
     def each(batches: Iterator) -> Iterator:
-        from pyarrow import default_memory_pool
-
+        release_memory()
         yield from function(batches)
-        # The process stays for later tasks, its free memory need not.
-        default_memory_pool().release_unused()
+        release_memory()
 
     return df.mapInArrow(each, columns)
 
