@@ -106,11 +106,15 @@ def tombstone_retention(
 
 def archive_tombstones(wh: Warehouse, name: str, run_ts: dt.datetime, archive: str, years: int = 1) -> DataFrame:
     """Append expired tombstones that are not archived yet, unchanged; returns what the archive gained."""
-    moved = expired_tombstones(wh.read(name), run_ts, years)
+    moved, keys = expired_tombstones(wh.read(name), run_ts, years), None
     if wh.exists(archive):
-        moved = moved.exceptAll(wh.read(archive).select(*moved.columns))
+        # Only archived rows of these ids are compared, so the work does not grow with the archive.
+        keys = Measured(moved.select("id").distinct())
+        moved = moved.exceptAll(wh.read(archive).select(*moved.columns).join(keys.side(), "id", "left_semi").select(*moved.columns))
     key = f"{name}-v{wh.current(name).version}-{uuid.uuid4().hex[:8]}"
     wh.append(archive, moved, batch_key=key)
+    if keys:
+        keys.release()
     return wh.spark.read.schema(moved.schema).parquet(f"{wh.root}/{archive}/batch={key}")
 
 
@@ -157,12 +161,18 @@ def _stored(spark: SparkSession, path: str) -> DataFrame | None:
         return None
 
 
+#: Chunks that one Spark job of a backfill writes: what a failure can cost, about 35 million ids.
+CHUNKS_PER_JOB = 1_000
+
+
 def load_chunks(
-    source: LandedSource, spec: ObjectSpec, run_ts: dt.datetime, staging: str, chunks: int | None = None, only: list[int] | None = None
+    source: LandedSource, spec: ObjectSpec, run_ts: dt.datetime, staging: str, chunks: int | None = None, only: list[int] | None = None,
+    per_job: int = CHUNKS_PER_JOB,
 ) -> tuple[str, list[int]]:
     """Stage a listing once and load those of its key chunks that are not loaded yet.
 
-    ``only`` names the chunks to load in this call.  All of them are written by one Spark job.
+    ``only`` names the chunks to load in this call.  They are written in groups of ``per_job``, each
+    by a Spark job that reads its own chunks alone; groups that were finished before a stop stay.
     Returns the folder of loaded chunks and the numbers of those still missing.  Calling it
     again after a stop, on the same staging folder, goes on with what is missing.
     """
@@ -179,9 +189,9 @@ def load_chunks(
     done = set() if have is None else {r[0] for r in have.select("chunk").distinct().collect()}
     left = sorted({r[0] for r in staged.select("chunk").distinct().collect()} - done)
     now = [c for c in left if only is None or c in only]
-    if now:
-        chunks = staged.first()["chunks"]
-        rows = latest_per_key(staged.where(F.col("chunk").isin(now)).drop("chunk", "chunks"), spec.key, "modified_at", ("listed_at",))
+    chunks = staged.first()["chunks"] if now else None
+    for group in (now[i : i + per_job] for i in range(0, len(now), per_job)):
+        rows = latest_per_key(staged.where(F.col("chunk").isin(group)).drop("chunk", "chunks"), spec.key, "modified_at", ("listed_at",))
         rows = stamp_audit_columns(rows, spec, run_ts).withColumn("chunk", F.pmod(F.xxhash64(spec.key), F.lit(chunks)))
         rows.repartition("chunk").write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("chunk").parquet(loaded)
     return loaded, [c for c in left if c not in now]

@@ -5,6 +5,7 @@ from __future__ import annotations
 import pytest
 
 from helpers import assert_same_rows, duck_rows, spark_rows
+from tablesync.plans import audit_jobs as aj
 from tablesync.plans import history_jobs as hj
 from tablesync.plans import monitoring_jobs as mj
 from tablesync.plans import sql_text as q
@@ -83,6 +84,11 @@ CASES = [
     (hj.account_growth, hj.ACCOUNT_GROWTH_SQL, False),
     (hj.page_completeness_audit, hj.PAGE_COMPLETENESS_AUDIT_SQL, False),
     (yj.backfill_in_chunks, q.BACKFILL_IN_CHUNKS_SQL, False),
+    (aj.landing_gaps, aj.LANDING_GAPS_SQL, False),
+    (aj.key_digest_diff, aj.KEY_DIGEST_DIFF_SQL, False),
+    (aj.contacts_value_repair, aj.CONTACTS_VALUE_REPAIR_SQL, False),
+    (aj.contacts_change_set, aj.CONTACTS_CHANGE_SET_SQL, False),
+    (aj.stale_contact_causes, aj.STALE_CONTACT_CAUSES_SQL, False),
 ]
 
 

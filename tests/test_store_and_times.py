@@ -95,6 +95,25 @@ def test_one_chunk_can_be_loaded_alone(spark, sf001):
     assert after.count() == after.select("id").distinct().count() == source.snapshot_records(CONTACTS).select("id").distinct().count()
 
 
+def test_stopped_backfill_keeps_its_finished_groups(spark, sf001, monkeypatch):
+    source, staging, calls = context.source(spark, sf001), tempfile.mkdtemp(prefix="chunks-"), []
+    whole = maintenance.latest_per_key
+
+    def stops(*args):
+        calls.append(args)
+        if len(calls) == 2:
+            raise RuntimeError("stopped for the test")
+        return whole(*args)
+
+    monkeypatch.setattr(maintenance, "latest_per_key", stops)
+    with pytest.raises(RuntimeError):
+        maintenance.load_chunks(source, CONTACTS, RUN, staging, chunks=5, per_job=2)
+    path, missing = maintenance.load_chunks(source, CONTACTS, RUN, staging, only=[])
+    assert missing == [2, 3, 4]
+    maintenance.load_chunks(source, CONTACTS, RUN, staging, per_job=2)
+    assert len(calls) == 4 and spark.read.parquet(path).count() == source.snapshot_records(CONTACTS).select("id").distinct().count()
+
+
 def test_slices_cover_the_range_exactly(spark):
     rng = random.Random(7)
     for _ in range(4):
