@@ -142,10 +142,12 @@ def plan_sequences(need: np.ndarray) -> list[tuple[int, np.ndarray]]:
 def pack(pieces: DataFrame, sequence: int = SEQUENCE, units: int = UNITS) -> DataFrame:
     """pieces with sequence_id, counted from 0, and the offset of each piece in its sequence.
 
-    pieces is a written table of cut_pieces.  An empty one gives no rows.
+    pieces is a written table of cut_pieces.  An empty one gives no rows.  Where the unit does not
+    divide the sequence, a piece longer than all whole units has a sequence of its own.
     """
-    spark, unit = pieces.sparkSession, sequence // units
-    sized = pieces.withColumn("_units", F.ceil(F.col("length") / unit).cast("int"))
+    spark, unit = pieces.sparkSession, -(-sequence // units)
+    units = sequence // unit
+    sized = pieces.withColumn("_units", F.least(F.ceil(F.col("length") / unit), F.lit(units)).cast("int"))
     need = np.zeros(units + 1, np.int64)
     for size, n in sized.groupBy("_units").count().collect():
         need[size] = n

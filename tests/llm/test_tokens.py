@@ -91,6 +91,17 @@ def test_packing_places_every_id_once(spec, odd_docs, odd_rows, no_docs):
     assert packing.pack_documents(no_docs, spec).count() == 0
 
 
+@pytest.mark.parametrize("sequence", [7, 300, 1000, 1003, 5000])
+def test_any_sequence_length_packs(spec, odd_docs, sequence):
+    used = defaultdict(list)
+    for p in packing.pack_documents(odd_docs, spec, sequence=sequence).collect():
+        used[p.sequence_id].append((p.offset, p.length))
+    assert sorted(used) == list(range(len(used)))
+    for own in used.values():
+        ends = [a + n for a, n in sorted(own)]
+        assert [a for a, _ in sorted(own)] == [0, *ends[:-1]] and ends[-1] <= sequence
+
+
 def test_plan_covers_all_pieces_with_little_padding():
     rng = np.random.default_rng(5)
     need = np.bincount(np.minimum(256, rng.lognormal(3.5, 0.8, 20_000).astype(int) + 1), minlength=257)
