@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tablesync.llm.storage import map_batches, written
-from tablesync.llm.words import hash_words, split, texts_of
+from tablesync.llm.words import split, texts_of
 
 WINDOW = 10
 #: Test items are looked up in blocks of about this many words, which bounds what each task holds.
@@ -71,11 +71,12 @@ class Segment:
         self.keyed = np.repeat(np.arange(len(self.terms)) << 32, self.counts) + self.positions
 
     def term(self, hashes: np.ndarray) -> np.ndarray:
-        """The number of each word's term, or -1."""
-        if not len(self.terms):
-            return np.full(hashes.shape, -1)
-        at = np.minimum(np.searchsorted(self.terms, hashes), len(self.terms) - 1)
-        return np.where(self.terms[at] == hashes, at, -1)
+        """The number of each word's term, or -1.  The words' hashes ascend; there may be far more of them than terms."""
+        found = np.full(len(hashes), -1)
+        at = np.minimum(np.searchsorted(hashes, self.terms), len(hashes) - 1)
+        same = np.flatnonzero(hashes[at] == self.terms)
+        found[at[same]] = same
+        return found
 
     def has(self, term: np.ndarray, position: np.ndarray) -> np.ndarray:
         key = (term << 32) + position
@@ -119,13 +120,24 @@ class Segment:
 
 
 def _blocks(items: DataFrame, key: str, text: str) -> Iterator[list[tuple]]:
-    """The test items' keys and word hashes, a bounded number of words at a time."""
+    """The test items' keys and word hashes, a bounded number of words at a time.
+
+    Tasks split and hash the texts; the driver only hands the hashes on, one block after the other.
+    """
+
+    def hashed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for texts in texts_of(batch.column(1)):
+                words = split(texts)
+                own = np.split(words.hashes, np.cumsum(words.counts)[:-1])
+                yield pa.RecordBatch.from_arrays([batch.column(0).slice(texts.first, len(texts)), pa.array([w.tobytes() for w in own], pa.binary())], ["item", "words"])
+
+    rows = written(map_batches(items.select(key, text), hashed, f"item {dict(items.dtypes)[key]}, words binary"), "test-items")
     held, words = [], 0
-    for row in items.select(key, text).toLocalIterator():
-        own = hash_words(row[1])
-        if len(own):
-            held.append((row[0], own))
-            words += len(own)
+    for row in rows.where(F.length("words") > 0).toLocalIterator():
+        own = np.frombuffer(row["words"], np.uint64)
+        held.append((row["item"], own))
+        words += len(own)
         if words >= BLOCK_WORDS:
             yield held
             held, words = [], 0
@@ -133,6 +145,30 @@ def _blocks(items: DataFrame, key: str, text: str) -> Iterator[list[tuple]]:
         yield held
 
 
+class Phrases:
+    """Phrases of one length, listed under the word of each that is rarest among the test items.
+
+    A segment looks up only phrases whose rarest word it holds, so its work follows what it shares
+    with the test items and hardly their number.
+    """
+
+    def __init__(self, words: np.ndarray, items: np.ndarray, uses: np.ndarray):
+        """words has a row of word numbers per phrase; uses counts how often each word stands in the items."""
+        ranked = np.take_along_axis(words, np.argsort(uses[words], axis=1, kind="stable"), axis=1)
+        order = np.argsort(ranked[:, 0], kind="stable")
+        self.words, self.items, self.ranked = words[order], items[order], np.ascontiguousarray(ranked[order].T)
+        self.bounds = np.searchsorted(self.ranked[0], np.arange(len(uses) + 1))
+
+    def within(self, terms: np.ndarray) -> np.ndarray:
+        """The numbers of the phrases whose words all have a term; terms has each word's, or -1."""
+        held = np.flatnonzero(terms >= 0)
+        n = self.bounds[held + 1] - self.bounds[held]
+        some = np.repeat(self.bounds[held] - np.cumsum(n) + n, n) + np.arange(n.sum())
+        for words in self.ranked[1:]:
+            some = some[terms[words[some]] >= 0]
+        return some
+
+
 def find_passages(index: DataFrame, items: DataFrame, item_key: str = "item_id", text: str = "text", window: int = WINDOW, gap: int | None = None) -> DataFrame:
     """Where documents repeat test items: one row per document and item with the repeated spans of words.
 
@@ -154,7 +190,8 @@ def find_passages(index: DataFrame, items: DataFrame, item_key: str = "item_id",
             for i, words in enumerate(each):
                 k = min(window, len(words))
                 by_length.setdefault(k, []).append((np.lib.stride_tricks.sliding_window_view(words, k), i))
-            phrases = [(k, np.concatenate([w for w, _ in own]), np.concatenate([np.full(len(w), i) for w, i in own])) for k, own in by_length.items()]
+            uses = np.bincount(inverse, minlength=len(vocabulary))
+            phrases = [(k, Phrases(np.concatenate([w for w, _ in own]), np.concatenate([np.full(len(w), i) for w, i in own]), uses)) for k, own in by_length.items()]
             for batch in batches:
                 # One segment at a time leaves the Arrow buffers.
                 for row in (batch.slice(i, 1).to_pylist()[0] for i in range(len(batch))):
@@ -162,9 +199,10 @@ def find_passages(index: DataFrame, items: DataFrame, item_key: str = "item_id",
                     terms = segment.term(vocabulary)
                     spans = []
                     if gap is None:
-                        for k, of_words, item in phrases:
-                            phrase, start = segment.phrases(terms[of_words])
-                            spans.append((item[phrase], start, start + k))
+                        for k, listed in phrases:
+                            some = listed.within(terms)
+                            phrase, start = segment.phrases(terms[listed.words[some]])
+                            spans.append((listed.items[some[phrase]], start, start + k))
                     else:
                         for i, words in enumerate(each):
                             start, stop = segment.near(terms[words], gap)

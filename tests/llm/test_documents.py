@@ -329,3 +329,24 @@ def test_classes_equal_all_pairs(spark, odd_docs, odd_rows, no_docs):
     left = near_dups.deduplicated(docs)
     assert left.columns == docs.columns and left.count() == len(expected)
     assert near_dups.near_duplicates(no_docs).count() == 0 and near_dups.deduplicated(no_docs).count() == 0
+
+
+def test_segment_looks_up_only_phrases_it_can_hold():
+    """Phrases found by their rarest word equal those of a search through all."""
+    rng = np.random.default_rng(3)
+    numbers = np.sort(rng.choice(1 << 40, 400, replace=False)).astype(np.uint64)
+    text, items = rng.integers(0, 60, 3000), rng.integers(0, 400, 2000)
+    items[100:130], items[500:520] = text[50:80], text[2980:]
+    order = np.argsort(text, kind="stable")
+    terms, counts = np.unique(text, return_counts=True)
+    segment = decontaminate.Segment(numbers[terms], counts, order, np.array([0, 1000, 3000]))
+    windows = np.lib.stride_tricks.sliding_window_view(items, 5)
+    listed = decontaminate.Phrases(windows, np.arange(len(windows)), np.bincount(items, minlength=400))
+    held = segment.term(numbers)
+    some = listed.within(held)
+    phrase, start = segment.phrases(held[listed.words[some]])
+    places = {}
+    for a in [*range(996), *range(1000, 2996)]:
+        places.setdefault(tuple(text[a : a + 5]), []).append(a)
+    assert sorted(zip(listed.items[some[phrase]].tolist(), start.tolist())) == [(i, a) for i, w in enumerate(windows.tolist()) for a in places.get(tuple(w), [])]
+    assert len(phrase) >= 42 and len(some) < len(windows) / 10
