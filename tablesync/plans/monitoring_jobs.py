@@ -7,7 +7,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tablesync.operators import analytics
+from tablesync.operators import analytics, people
 from tablesync.operators.dedup import collapse_duplicates
 from tablesync.operators.reconcile import latest_listing
 from tablesync.operators.tombstones import active_rows
@@ -76,6 +76,12 @@ def duplicate_emails(spark: SparkSession, folder: str) -> DataFrame:
     return analytics.duplicate_emails(current_contacts(spark, folder).where(F.col("email").isNotNull()))
 
 
+def same_person_groups(spark: SparkSession, folder: str) -> DataFrame:
+    """Current contacts that are one person by an email, or a name and phone, they have or once had: to merge at the source."""
+    feed = context.source(spark, folder).contact_feed().select(F.col(CONTACTS.source_key).alias("id"), "properties.*")
+    return people.person_groups(current_contacts(spark, folder), feed)
+
+
 def contact_company_match(spark: SparkSession, folder: str) -> DataFrame:
     """Each current contact linked to its company by email domain and by name."""
     comp = active_rows(collapse_duplicates(context.companies(spark, folder)))

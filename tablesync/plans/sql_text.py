@@ -427,3 +427,14 @@ WITH e AS (SELECT DISTINCT id, {norm('email')} AS email_norm FROM ({_CURRENT_CON
 SELECT email_norm, list_sort(list(id)) AS ids, count(*) AS id_count
 FROM e WHERE email_norm IS NOT NULL GROUP BY email_norm HAVING count(*) > 1
 """
+SAME_PERSON_GROUPS_SQL = f"""
+WITH RECURSIVE c AS ({_CURRENT_CONTACTS}),
+     r AS (SELECT id, email, firstname, lastname, phone FROM c
+           UNION SELECT contact_id, properties.email, properties.firstname, properties.lastname, properties.phone FROM contact_feed WHERE contact_id IN (SELECT id FROM c)),
+     n AS (SELECT id, {norm('email')} AS e, {norm('firstname')} AS f, {norm('lastname')} AS l, NULLIF(regexp_replace(phone, '[^0-9]', '', 'g'), '') AS p FROM r),
+     k AS (SELECT id, [e] AS key FROM n WHERE e IS NOT NULL UNION SELECT id, [f, l, p] FROM n WHERE f IS NOT NULL AND l IS NOT NULL AND p IS NOT NULL),
+     s AS (SELECT id, min(id) OVER (PARTITION BY key) AS least FROM k),
+     link AS (SELECT id AS a, least AS b FROM s WHERE id <> least UNION SELECT least, id FROM s WHERE id <> least),
+     w AS (SELECT id, id AS other FROM c UNION SELECT w.id, link.b FROM w JOIN link ON w.other = link.a)
+SELECT id, min(other) AS person_id, count(*) AS contacts FROM w GROUP BY id
+"""

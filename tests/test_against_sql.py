@@ -72,6 +72,7 @@ CASES = [
     (mj.sync_lag, q.SYNC_LAG_SQL, False),
     (mj.most_changed_records, q.MOST_CHANGED_RECORDS_SQL, False),
     (mj.duplicate_emails, q.DUPLICATE_EMAILS_SQL, False),
+    (mj.same_person_groups, q.SAME_PERSON_GROUPS_SQL, False),
     (yj.contacts_incremental_sync, q.CONTACTS_INCREMENTAL_SYNC_SQL, False),
     (yj.contacts_reconcile_sync, q.CONTACTS_RECONCILE_SYNC_SQL, False),
     (yj.contacts_reconcile_with_restore, q.CONTACTS_RECONCILE_WITH_RESTORE_SQL, False),
