@@ -10,19 +10,12 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tablesync.operators.joins import Measured
-from tablesync.session import new_work_folder
+from tablesync.session import new_work_folder, written
 
 #: Rows go to Python tasks in batches of about this size, or one by one if longer.
 BATCH_BYTES = 4 << 20
 
 
-def written(df: DataFrame, purpose: str) -> DataFrame:
-    """The rows of df, computed once and kept as Parquet, so that lost executors cost no recomputation."""
-    path = new_work_folder(df.sparkSession, purpose)
-    df.write.parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
-
-
 def release_memory() -> None:
     """Give free memory of this process back to the machine.
 
