@@ -3,9 +3,10 @@
 Every string of 50 bytes has an anchor, the least hash among the shorter strings in it, so equal
 strings have equal anchors.  Each segment of documents lists its anchors in sorted order; the lists
 are cut into buckets and merged by binary search, which tells what anchors several documents share.
-Only text around these is passed on, all text around one anchor to one shard.  A shard sorts its
-suffixes (Larsson and Sadakane's refinement), takes their common prefixes (Kasai's walk, along all
-pieces of text at a time) and so learns which document first has each string.
+Only text around these is passed on, all text around one anchor to one shard.  A shard takes equal
+pieces of text as one and sorts the suffixes of what different ones may share (Larsson and Sadakane's
+refinement), takes their common prefixes (Kasai's walk, along all pieces at a time) and so learns which
+document first has each string.
 
 Whole copies of earlier documents are told by their hashes and take no part in this.  Most other text
 is in one document only and never leaves its segment.  Pieces that a segment repeats are
@@ -113,12 +114,45 @@ def common_prefixes(data: np.ndarray, bounds: np.ndarray, order: np.ndarray, ran
     return found
 
 
+def _strings_found_again(data: np.ndarray, at: np.ndarray, length: int) -> np.ndarray:
+    """Those of the positions whose string of the length may begin at another of them too; its hash does."""
+    hashes = rolling_hashes(data, length)[at]
+    order = np.argsort(hashes)
+    same = np.flatnonzero(hashes[order[1:]] == hashes[order[:-1]])
+    again = np.zeros(len(at), bool)
+    again[order[same]] = again[order[same + 1]] = True
+    return at[again]
+
+
 def first_owners(data: np.ndarray, bounds: np.ndarray, owners: np.ndarray, length: int) -> np.ndarray:
-    """For each position, the least owner of any text with the same string of the length."""
-    order, rank = suffix_array(data, bounds)
-    new = common_prefixes(data, bounds, order, rank, length) < length
-    least = np.minimum.reduceat(np.repeat(owners, np.diff(bounds))[order], np.flatnonzero(new)) if len(order) else owners[:0]
-    return least[np.cumsum(new) - 1][rank]
+    """For each position at which a string of the length begins in a text, the least owner of any text with that string.
+
+    Equal texts are searched as one.  Suffixes are sorted only where different texts may share a string.
+    """
+    size = np.diff(bounds)
+    buffers = [None, pa.py_buffer(np.ascontiguousarray(bounds, np.int64)), pa.py_buffer(data)]
+    same = pa.LargeBinaryArray.from_buffers(pa.large_binary(), len(size), buffers).dictionary_encode().indices.to_numpy()
+    one = np.unique(same, return_index=True)[1]
+    least = np.full(len(one), _LAST)
+    np.minimum.at(least, same, owners)
+    first = np.repeat(least[same], size)
+
+    at = _begins(Texts(0, data, bounds), length)
+    searched = np.zeros(len(size), bool)
+    searched[one] = True
+    at = _strings_found_again(data, at[np.repeat(searched, size)[at]], length)
+    if len(at):
+        new = np.flatnonzero(np.concatenate([[True], at[1:] != at[:-1] + 1]))
+        start, n = at[new], np.diff(np.append(new, len(at)))
+        cuts = np.concatenate([[0], np.cumsum(n + length - 1)])
+        place = np.repeat(start - cuts[:-1], np.diff(cuts)) + np.arange(cuts[-1])
+        shared = data[place]
+        order, rank = suffix_array(shared, cuts)
+        differs = common_prefixes(shared, cuts, order, rank, length) < length
+        least = np.minimum.reduceat(first[place][order], np.flatnonzero(differs))
+        begins = _begins(Texts(0, shared, cuts), length)
+        first[at] = least[np.cumsum(differs) - 1][rank[begins]]
+    return first[np.repeat(bounds[one[same]] - bounds[:-1], size) + np.arange(len(data))]
 
 
 def _read(uri: str, name: str) -> pa.Table:

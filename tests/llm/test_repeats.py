@@ -60,3 +60,19 @@ def test_repeats_equal_a_plain_search(spark, common):
     found = [(r.doc_id, r.n_bytes, [tuple(s) for s in r.spans], bytes(r.kept)) for r in repeats.without_repeats(docs, common=common).collect()]
     assert sorted(found, key=str) == plain_repeats(rows)
     assert repeats.without_repeats(docs.limit(0)).count() == 0
+
+
+def test_only_text_that_different_pieces_share_is_sorted(monkeypatch):
+    """Equal pieces are searched as one, and text that only one piece has is not sorted, on made-up letters."""
+    rng = random.Random(5)
+    letters = ["".join(rng.choice("abcd") for _ in range(n)).encode() for n in (300, 400, 500, 70)]
+    texts = [letters[0]] * 30 + [letters[1] + letters[3], letters[3] + letters[2], letters[1] + letters[3], b"x" * 55, b"x" * 60, letters[0][:50]]
+    owners = np.array(rng.sample(range(100), len(texts)))
+    data, bounds = np.frombuffer(b"".join(texts), np.uint8), np.cumsum([0, *map(len, texts)])
+    sizes, sort = [], repeats.suffix_array
+    monkeypatch.setattr(repeats, "suffix_array", lambda data, bounds: sizes.append(len(data)) or sort(data, bounds))
+    found = repeats.first_owners(data, bounds, owners, 50)
+    for text, begin in zip(texts, bounds):
+        for i in range(len(text) - 49):
+            assert found[begin + i] == min(o for o, t in zip(owners, texts) if text[i : i + 50] in t)
+    assert sizes == [2 * 50 + 2 * 70 + 55 + 60]
